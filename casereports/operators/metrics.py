@@ -37,21 +37,30 @@ def _present(registry: DataFrame, column: str) -> DataFrame:
 
 
 def row_label_counts(prepared: DataFrame) -> DataFrame:
-    """Row counts per dataset and non-null reaction term or outcome label.
+    """One aggregation over prepared rows feeding every row-grain fact.
 
-    Columns: dataset_id, part ('reaction' or 'outcome'), label, n, n_serious.
+    Columns: dataset_id, part, label, n, n_serious, start_date, end_date.
+    Part 'reaction' and 'outcome' rows count non-null labels; the single part
+    'rows' row per dataset (label null) carries the row count and the earliest
+    and latest valid receive date.
     """
     pairs = F.explode(
         F.array(
+            F.struct(F.lit("rows").alias("part"), F.lit(None).cast("string").alias("label")),
             F.struct(F.lit("reaction").alias("part"), F.col("patient_reaction_reactionmeddrapt").alias("label")),
             F.struct(F.lit("outcome").alias("part"), F.col("patient_reaction_reactionoutcome").alias("label")),
         )
     )
     return (
-        prepared.select("dataset_id", "is_serious", pairs.alias("p"))
-        .where(F.col("p.label").isNotNull())
+        prepared.select("dataset_id", "is_serious", "receive_date", pairs.alias("p"))
+        .where((F.col("p.part") == "rows") | F.col("p.label").isNotNull())
         .groupBy("dataset_id", F.col("p.part").alias("part"), F.col("p.label").alias("label"))
-        .agg(F.count("*").alias("n"), F.count_if("is_serious").alias("n_serious"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if("is_serious").alias("n_serious"),
+            F.min("receive_date").alias("start_date"),
+            F.max("receive_date").alias("end_date"),
+        )
     )
 
 
@@ -85,11 +94,10 @@ def outcome_distribution(prepared: DataFrame, counts: DataFrame | None = None) -
     return out.withColumn("ord", _rank(out, ["dataset_id"], "n", "outcome").cast("int"))
 
 
-def reporting_period(datasets: DataFrame, prepared: DataFrame) -> DataFrame:
+def reporting_period(datasets: DataFrame, prepared: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Earliest and latest valid receive date per dataset, with their report text."""
-    bounds = prepared.groupBy("dataset_id").agg(
-        F.min("receive_date").alias("start_date"), F.max("receive_date").alias("end_date")
-    )
+    counts = counts if counts is not None else row_label_counts(prepared)
+    bounds = counts.where(F.col("part") == "rows").select("dataset_id", "start_date", "end_date")
     known = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
     return (
         datasets.select("dataset_id")
@@ -108,30 +116,41 @@ def reporting_period(datasets: DataFrame, prepared: DataFrame) -> DataFrame:
 
 
 def case_label_counts(cases: DataFrame) -> DataFrame:
-    """Case counts per dataset and age group, sex label or country; null labels kept.
+    """One aggregation over cases feeding every case-grain fact.
 
-    Columns: dataset_id, part ('age_groups', 'sex' or 'top_countries'), label, n.
+    Columns: dataset_id, part, label, n, n_serious and one count per
+    seriousness criterion. Parts 'age_groups', 'sex' and 'top_countries' count
+    cases per label, null labels kept as the missing bucket; the single part
+    'cases' row per dataset (label null) carries the totals.
     """
     pairs = F.explode(
         F.array(
+            F.struct(F.lit("cases").alias("part"), F.lit(None).cast("string").alias("label")),
             F.struct(F.lit("age_groups").alias("part"), F.col("age_group").alias("label")),
             F.struct(F.lit("sex").alias("part"), F.col("patient_patientsex").alias("label")),
             F.struct(F.lit("top_countries").alias("part"), F.col("occurcountry").alias("label")),
         )
     )
+    is_total = F.col("p.part") == "cases"
     return (
-        cases.select("dataset_id", pairs.alias("p"))
+        cases.select("dataset_id", "is_serious", *SERIOUSNESS_CRITERIA, pairs.alias("p"))
         .groupBy("dataset_id", F.col("p.part").alias("part"), F.col("p.label").alias("label"))
-        .agg(F.count("*").alias("n"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if("is_serious").alias("n_serious"),
+            *[F.count_if(is_total & flag_yes(F.col(c))).alias(c) for c in SERIOUSNESS_CRITERIA],
+        )
     )
 
 
-def case_totals(cases: DataFrame) -> DataFrame:
+def case_totals(cases: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Per dataset: total and serious cases and the cases meeting each criterion."""
-    return cases.groupBy("dataset_id").agg(
-        F.count("*").alias("total_cases"),
-        F.count_if("is_serious").alias("serious_cases"),
-        *[F.count_if(flag_yes(F.col(c))).alias(c) for c in SERIOUSNESS_CRITERIA],
+    counts = counts if counts is not None else case_label_counts(cases)
+    return counts.where(F.col("part") == "cases").select(
+        "dataset_id",
+        F.col("n").alias("total_cases"),
+        F.col("n_serious").alias("serious_cases"),
+        *SERIOUSNESS_CRITERIA,
     )
 
 
@@ -236,20 +255,26 @@ def serious_criteria(registry: DataFrame, cases: DataFrame, totals: DataFrame |
 FACT_COLUMNS = ["dataset_id", "metric", "ord", "label", "n", "text"]
 
 
-def evidence_facts(registry: DataFrame, prepared: DataFrame, cases: DataFrame) -> DataFrame:
+def evidence_facts(
+    registry: DataFrame,
+    prepared: DataFrame,
+    cases: DataFrame,
+    row_counts: DataFrame | None = None,
+    case_counts: DataFrame | None = None,
+) -> DataFrame:
     """Every reportable fact of every dataset in one long table.
 
     Columns: dataset_id, metric, ord, label, n, text. Each grain is aggregated
-    once (row labels, case labels, case totals, period) and every metric is a
-    projection of those four results, so the whole table costs four partial
-    aggregations over the two inputs.
+    once (:func:`row_label_counts`, :func:`case_label_counts`) and every metric
+    is a projection or a per-dataset ranking of those two small results; pass
+    them in materialised to scan the inputs exactly once.
     """
     datasets = registry.select("dataset_id")
-    rows_counts = row_label_counts(prepared)
-    case_counts = case_label_counts(cases)
-    totals = case_totals(cases)
+    rows_counts = row_label_counts(prepared) if row_counts is None else row_counts
+    case_counts = case_label_counts(cases) if case_counts is None else case_counts
+    totals = case_totals(cases, case_counts)
 
-    period = reporting_period(datasets, prepared)
+    period = reporting_period(datasets, prepared, rows_counts)
     period_facts = period.select(
         "dataset_id",
         F.explode(

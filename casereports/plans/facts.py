@@ -19,11 +19,23 @@ from casereports.storage import new_run_dir, write_table
 
 
 class CaseReportStages:
-    """The chain ingest -> prepare -> dedup over one folder of tables."""
+    """The chain ingest -> prepare -> dedup -> facts over one folder of tables.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    With ``materialize`` the prepared rows are written once as a table in the
+    shared folder and the two per-grain aggregates are written as small
+    tables, so a job that derives many facts scans the raw rows exactly once
+    and every fact reads a small table. Without it, stages stay lazy for jobs
+    that read a stage once.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, materialize: bool = False):
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
+        self.materialize = materialize
+
+    @cached_property
+    def run_dir(self) -> str:
+        return new_run_dir(self.spark, "stages")
 
     @cached_property
     def source_files(self) -> DataFrame:
@@ -43,19 +55,37 @@ class CaseReportStages:
 
     @cached_property
     def prepared(self) -> DataFrame:
-        return prepare.prepare_case_rows(self.rows)
+        prepared = prepare.prepare_case_rows(self.rows)
+        if self.materialize:
+            prepared = write_table(prepared, self.run_dir + "/prepared_rows")
+        return prepared
 
     @cached_property
     def cases(self) -> DataFrame:
         return prepare.dedup_cases(self.prepared)
 
+    @cached_property
+    def columns(self) -> DataFrame:
+        return ingest.dataset_columns(self.safety_datasets, self.source_files)
+
     @cached_property
     def registry(self) -> DataFrame:
         return ingest.dataset_registry(self.safety_datasets, self.source_files, self.rows)
 
+    @cached_property
+    def row_counts(self) -> DataFrame:
+        counts = metrics.row_label_counts(self.prepared)
+        return write_table(counts, self.run_dir + "/row_counts") if self.materialize else counts
+
+    @cached_property
+    def case_counts(self) -> DataFrame:
+        counts = metrics.case_label_counts(self.cases)
+        return write_table(counts, self.run_dir + "/case_counts") if self.materialize else counts
+
     @cached_property
     def facts(self) -> DataFrame:
-        return metrics.evidence_facts(self.registry, self.prepared, self.cases)
+        facts = metrics.evidence_facts(self.columns, self.prepared, self.cases, self.row_counts, self.case_counts)
+        return write_table(facts, self.run_dir + "/facts") if self.materialize else facts
 
 
 # ------------------------------------------------------------------ ingest
@@ -121,22 +151,22 @@ def case_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reporting_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = CaseReportStages(spark, tables_dir)
-    return metrics.reporting_period(s.safety_datasets, s.prepared)
+    return metrics.reporting_period(s.safety_datasets, s.prepared, s.row_counts)
 
 
 def case_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = CaseReportStages(spark, tables_dir)
-    return metrics.case_volume(s.safety_datasets, s.cases)
+    return metrics.case_volume(s.safety_datasets, s.cases, metrics.case_totals(s.cases, s.case_counts))
 
 
 def age_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = CaseReportStages(spark, tables_dir)
-    return metrics.age_distribution(s.registry, s.cases)
+    return metrics.age_distribution(s.columns, s.cases, s.case_counts)
 
 
 def sex_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = CaseReportStages(spark, tables_dir)
-    return metrics.sex_distribution(s.registry, s.cases)
+    return metrics.sex_distribution(s.columns, s.cases, s.case_counts)
 
 
 def top_countries(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -145,7 +175,7 @@ def top_countries(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame
 
 def demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = CaseReportStages(spark, tables_dir)
-    return metrics.demographics(s.registry, s.cases)
+    return metrics.demographics(s.columns, s.cases, s.case_counts)
 
 
 def top_reactions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -162,14 +192,15 @@ def outcome_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def serious_criteria(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = CaseReportStages(spark, tables_dir)
-    return metrics.serious_criteria(s.registry, s.cases)
+    return metrics.serious_criteria(s.columns, s.cases, metrics.case_totals(s.cases, s.case_counts))
 
 
 def evidence_facts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the facts table of every dataset and return it."""
-    s = CaseReportStages(spark, tables_dir)
-    out_dir = out_dir or new_run_dir(spark, "evidence_facts")
-    return write_table(s.facts, out_dir + "/facts")
+    s = CaseReportStages(spark, tables_dir, materialize=True)
+    if out_dir is not None:
+        s.run_dir = out_dir
+    return s.facts
 
 
 def input_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,5 +208,5 @@ def input_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     from casereports.operators.quality import input_quality_profile as profile
 
     s = CaseReportStages(spark, tables_dir)
-    return profile(s.registry, s.prepared)
+    return profile(s.columns, s.prepared)
 

@@ -115,20 +115,13 @@ def quarantined_rows(source_files: DataFrame, icsr_rows: DataFrame) -> DataFrame
     )
 
 
-def dataset_registry(
-    safety_datasets: DataFrame, source_files: DataFrame, rows: DataFrame
-) -> DataFrame:
-    """Every configured dataset with the columns its accepted files supply.
+def dataset_columns(safety_datasets: DataFrame, source_files: DataFrame) -> DataFrame:
+    """Every configured dataset with the sorted distinct headers of its accepted files.
 
-    ``rows`` is the output of :func:`ingest_case_reports`. Datasets without
-    files or rows keep a row with empty columns and zero counts, so absent
-    columns and empty datasets stay visible to every later fact.
+    Needs only the file list, never the rows, so presence checks cost one
+    scan of a small table.
     """
     checks = file_header_checks(source_files)
-    file_counts = checks.groupBy("dataset_id").agg(
-        F.count_if(F.col("accepted")).alias("n_files"),
-        F.count_if(~F.col("accepted")).alias("n_rejected_files"),
-    )
     # Distinct header names first, so a dataset with very many files still
     # gathers only its (small) set of column names into one list.
     present = (
@@ -138,15 +131,33 @@ def dataset_registry(
         .groupBy("dataset_id")
         .agg(F.array_sort(F.collect_list("column_name")).alias("present_columns"))
     )
-    per_dataset = file_counts.join(present, "dataset_id", "left")
+    return safety_datasets.select("dataset_id").join(present, "dataset_id", "left").select(
+        "dataset_id",
+        F.coalesce("present_columns", F.array().cast("array<string>")).alias("present_columns"),
+    )
+
+
+def dataset_registry(
+    safety_datasets: DataFrame, source_files: DataFrame, rows: DataFrame
+) -> DataFrame:
+    """Every configured dataset with the columns its accepted files supply.
+
+    ``rows`` is the output of :func:`ingest_case_reports`. Datasets without
+    files or rows keep a row with empty columns and zero counts, so absent
+    columns and empty datasets stay visible to every later fact.
+    """
+    file_counts = file_header_checks(source_files).groupBy("dataset_id").agg(
+        F.count_if(F.col("accepted")).alias("n_files"),
+        F.count_if(~F.col("accepted")).alias("n_rejected_files"),
+    )
     row_counts = rows.groupBy("dataset_id").agg(F.count("*").alias("n_rows"))
     return (
-        safety_datasets.select("dataset_id")
-        .join(per_dataset, "dataset_id", "left")
+        dataset_columns(safety_datasets, source_files)
+        .join(file_counts, "dataset_id", "left")
         .join(row_counts, "dataset_id", "left")
         .select(
             "dataset_id",
-            F.coalesce("present_columns", F.array().cast("array<string>")).alias("present_columns"),
+            "present_columns",
             F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"),
             F.coalesce("n_rejected_files", F.lit(0)).cast("bigint").alias("n_rejected_files"),
             F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
