@@ -210,3 +210,17 @@ def input_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = CaseReportStages(spark, tables_dir)
     return profile(s.columns, s.prepared)
 
+
+
+def approx_case_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct cases and serious share per dataset with rows."""
+    from casereports.operators.approx import approx_case_volume as estimate
+
+    return estimate(CaseReportStages(spark, tables_dir).prepared)
+
+
+def approx_top_reactions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Estimated leading reaction terms per dataset from mergeable frequent-item summaries."""
+    from casereports.operators.approx import approx_top_reactions as estimate
+
+    return estimate(CaseReportStages(spark, tables_dir).prepared, k)

@@ -62,7 +62,7 @@ class ReportRun:
         self.spark = spark
         self.out_dir = out_dir or new_run_dir(spark, "report_run")
         self.stages = SectionStages(spark, tables_dir, materialize=True)
-        self.stages.run_dir = self.out_dir + "/stages"
+        self.stages.run_dir = f"{self.out_dir}/stages-{uuid.uuid4().hex}"
         self.stages.report_ids = report_ids
         self.factory = factory
         self.partitions = partitions

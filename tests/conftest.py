@@ -9,6 +9,10 @@ ROOT = Path(__file__).resolve().parents[1]
 sys.path.insert(0, str(ROOT))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
+# Python workers import the package and the test helpers (stub models) too.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [str(ROOT), str(Path(__file__).resolve().parent), os.environ.get("PYTHONPATH", "")]
+)
 os.environ["TZ"] = "UTC"
 time.tzset()
 
