@@ -118,3 +118,26 @@ def pending_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     fanout = evidence.section_fanout(t.safety_datasets, t.report_sections)
     return grounding.pending_sections(fanout, t.section_drafts)
 
+
+
+def sentence_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each number of each sentence of every draft, with the evidence keys vouching for it."""
+    from casereports.operators.claims import sentence_trace as trace
+
+    return trace(grounding.distinct_drafts(_drafts(spark, tables_dir)))
+
+
+def term_grounding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reaction terms each draft mentions that its evidence packet does not contain."""
+    from casereports.operators.claims import reaction_vocabulary, term_grounding as terms
+    from casereports.plans.facts import CaseReportStages
+
+    vocabulary = reaction_vocabulary(CaseReportStages(spark, tables_dir).prepared)
+    return terms(grounding.distinct_drafts(_drafts(spark, tables_dir)), vocabulary)
+
+
+def model_judge_grounding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per draft: whether its sentences' words, not only its numbers, come from its evidence."""
+    from casereports.operators.claims import judge_sections
+
+    return judge_sections(grounding.distinct_drafts(_drafts(spark, tables_dir)))
