@@ -98,23 +98,13 @@ def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_case_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the rows table (partitioned by dataset) and its quarantine; return the rows.
-
-    The accepted rows are range-partitioned on (dataset_id, source_file,
-    row_pos) once; the copy removal and the partitioned write both reuse that
-    layout, so the job shuffles the rows a single time.
-    """
+    """Write the rows table (partitioned by dataset) and its quarantine; return the rows."""
     s = CaseReportStages(spark, tables_dir)
     out_dir = out_dir or new_run_dir(spark, "ingest_case_reports")
-    kept = s.icsr_rows.select(*ingest.ROW_COLUMNS).join(
-        ingest.accepted_files(s.source_files), "source_file", "left_semi"
-    )
-    key = ["dataset_id", "source_file", "row_pos"]
-    rows = ingest.clean_cells(kept.repartitionByRange(*key).dropDuplicates(key))
-    rows.write.mode("errorifexists").partitionBy("dataset_id").parquet(out_dir + "/rows")
+    rows = write_table(s.rows, out_dir + "/rows", "dataset_id", ["source_file", "row_pos"])
     quarantine = ingest.quarantined_rows(s.source_files, s.icsr_rows)
     quarantine.write.mode("errorifexists").parquet(out_dir + "/quarantine")
-    return spark.read.schema(rows.schema).parquet(out_dir + "/rows").select(*rows.columns)
+    return rows
 
 
 def dataset_registry(spark: SparkSession, tables_dir: str) -> DataFrame:

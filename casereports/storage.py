@@ -50,14 +50,17 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None,
                 cluster_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new ``path`` and return the table read back.
 
-    With ``partition_by``, rows are first range-partitioned on the partition
-    column and ``cluster_by``: each task then covers a contiguous key range,
-    so the table gets few files per folder, and a dataset holding a large
-    share of rows is still split across many tasks by the clustering columns.
+    With ``partition_by`` the rows are first rebalanced on the partition
+    column: adaptive execution splits a partition that holds a large share of
+    rows (a hot dataset) into several tasks and merges small ones, so folders
+    get few files and no task carries a skewed load. ``cluster_by`` columns
+    are sorted within each task so files are clustered for later reads.
     """
     writer_df = df
     if partition_by is not None:
-        writer_df = df.repartitionByRange(partition_by, *(cluster_by or []))
+        writer_df = df.hint("rebalance", partition_by)
+        if cluster_by:
+            writer_df = writer_df.sortWithinPartitions(partition_by, *cluster_by)
     writer = writer_df.write.mode("errorifexists")
     if partition_by is not None:
         writer = writer.partitionBy(partition_by)
