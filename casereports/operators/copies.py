@@ -1,0 +1,24 @@
+"""Removal of delivered copies: one row per key where rows sharing a key are identical.
+
+``dropDuplicates(key)`` keeps a row per key with ``first()`` of every other
+column; over wide string rows Spark plans that as a sort-based aggregation
+that sorts all rows before and after the shuffle. Packing the non-key
+columns into one struct and taking ``any_value`` of it keeps the same row
+(copies are equal, so any of them is the row) with one hash shuffle on the
+key and no full sort. Hashing on the whole key spreads a hot dataset or file
+over all tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def one_copy_per_key(df: DataFrame, key: list[str]) -> DataFrame:
+    """One row per ``key`` value, columns in the order of ``df``."""
+    others = [c for c in df.columns if c not in key]
+    if not others:
+        return df.distinct()
+    packed = df.groupBy(*key).agg(F.any_value(F.struct(*others)).alias("_copy"))
+    return packed.select(*key, "_copy.*").select(*df.columns)

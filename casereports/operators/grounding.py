@@ -19,6 +19,7 @@ from casereports.functions.numbers import (
     text_numbers,
     unsupported,
 )
+from casereports.operators.copies import one_copy_per_key
 from casereports.schema import GENERATION_ERROR_FORMAT, STRICT_NUMBER_PATTERN
 
 DRAFT_COLUMNS = [
@@ -38,7 +39,7 @@ SECTION_KEY = ["dataset_id", "report_id", "section_id"]
 
 def distinct_drafts(section_drafts: DataFrame) -> DataFrame:
     """One row per draft_id; a record delivered twice is an identical copy."""
-    return section_drafts.dropDuplicates(["draft_id"])
+    return one_copy_per_key(section_drafts, ["draft_id"])
 
 
 def with_verdict(df: DataFrame, text: str = "generated_text", packet: str = "evidence_json") -> DataFrame:

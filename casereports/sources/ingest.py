@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casereports.functions.cells import normalize_header, null_if_missing_marker
+from casereports.operators.copies import one_copy_per_key
 from casereports.schema import ANALYSED_COLUMNS, RAW_TEXT_COLUMNS
 
 ROW_KEY = ["source_file", "row_pos"]
@@ -92,7 +93,7 @@ def ingest_case_reports(source_files: DataFrame, icsr_rows: DataFrame) -> DataFr
     copy removal hashes on the row key, so no key can grow hot.
     """
     kept = icsr_rows.select(*ROW_COLUMNS).join(accepted_files(source_files), "source_file", "left_semi")
-    return clean_cells(kept.dropDuplicates(ROW_KEY))
+    return clean_cells(one_copy_per_key(kept, ROW_KEY))
 
 
 def quarantined_rows(source_files: DataFrame, icsr_rows: DataFrame) -> DataFrame:
@@ -107,12 +108,8 @@ def quarantined_rows(source_files: DataFrame, icsr_rows: DataFrame) -> DataFrame
             ).alias("reason"),
         )
     )
-    return (
-        icsr_rows.select(*ROW_COLUMNS)
-        .join(rejected, "source_file", "inner")
-        .dropDuplicates(ROW_KEY)
-        .select(*ROW_COLUMNS, "reason")
-    )
+    joined = icsr_rows.select(*ROW_COLUMNS).join(rejected, "source_file", "inner")
+    return one_copy_per_key(joined, ROW_KEY).select(*ROW_COLUMNS, "reason")
 
 
 def dataset_columns(safety_datasets: DataFrame, source_files: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casereports.functions.cells import parse_report_date, report_version
 from casereports.operators import grounding, metrics, prepare
+from casereports.operators.copies import one_copy_per_key
 from casereports.operators.prepare import CASE_KEY
 from casereports.schema import ICSR_ROWS_SCHEMA, SECTION_DRAFTS_SCHEMA
 from casereports.sources import ingest
@@ -89,6 +90,9 @@ def start_ingest_stream(rows_stream: DataFrame, source_files: DataFrame, out_dir
             files = batch.select("dataset_id", "source_file").distinct()
             seen = existing.join(files, ["dataset_id", "source_file"], "left_semi").select(*ROW_KEY)
             batch = batch.join(seen, ROW_KEY, "left_anti")
+        # One shuffle on the folder column keeps files per folder few; adaptive
+        # execution splits a dataset holding a large share of the batch.
+        batch = batch.hint("rebalance", "dataset_id").sortWithinPartitions("dataset_id", *ROW_KEY)
         batch.write.mode("append").partitionBy("dataset_id").parquet(target)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -97,13 +101,13 @@ def start_ingest_stream(rows_stream: DataFrame, source_files: DataFrame, out_dir
             checks.select("source_file", "accepted", "duplicate_headers"), "source_file", "left"
         )
         accepted = tagged.where(F.coalesce("accepted", F.lit(False))).select(*ingest.ROW_COLUMNS)
-        accepted = ingest.clean_cells(accepted.dropDuplicates(ROW_KEY))
-        rejected = tagged.where(~F.coalesce("accepted", F.lit(False))).select(
+        accepted = ingest.clean_cells(one_copy_per_key(accepted, ROW_KEY))
+        rejected = one_copy_per_key(tagged.where(~F.coalesce("accepted", F.lit(False))).select(
             *ingest.ROW_COLUMNS,
             F.when(F.col("accepted").isNull(), F.lit("unknown file"))
             .otherwise(F.concat(F.lit("colliding headers: "), F.array_join("duplicate_headers", ", ")))
             .alias("reason"),
-        ).dropDuplicates(ROW_KEY)
+        ), ROW_KEY)
         append_new(accepted, rows_dir, row_schema)
         append_new(rejected, quarantine_dir, T.StructType(row_schema.fields + [T.StructField("reason", T.StringType())]))
 
