@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casereports.operators import documents, generate, grounding
+from casereports.operators.copies import one_copy_per_key
 from casereports.operators.evidence import SECTION_KEY
 from casereports.plans.sections import SectionStages
 from casereports.sources.sinks import read_markdown_reports, write_markdown_reports
@@ -75,7 +76,7 @@ class ReportRun:
         todo = prompts if done is None else prompts.join(done.select(*SECTION_KEY), SECTION_KEY, "left_anti")
         attempt = f"{narratives_dir}/attempt-{uuid.uuid4().hex}"
         generate.generate_sections(todo, self.factory, self.partitions).write.mode("errorifexists").parquet(attempt)
-        return _written_narratives(self.spark, narratives_dir).dropDuplicates(SECTION_KEY)
+        return one_copy_per_key(_written_narratives(self.spark, narratives_dir), SECTION_KEY)
 
     def results(self) -> DataFrame:
         """One graded row per configured section; writes documents and the audit table."""

@@ -1,0 +1,27 @@
+"""Copy removal keeps exactly one row per key, null keys included."""
+
+from casereports.operators.copies import one_copy_per_key
+
+
+def test_one_copy_per_key_matches_brute_force(spark):
+    rows = [
+        ("f1", 1, "a", None),
+        ("f1", 1, "a", None),  # delivered twice
+        ("f1", 2, "b", "x"),
+        ("f2", 1, None, None),
+        ("f2", 1, None, None),
+        ("f2", 1, None, None),
+        (None, 3, "c", "y"),  # null file name forms its own key
+        (None, 3, "c", "y"),
+        ("f3", None, "", ""),
+    ]
+    df = spark.createDataFrame(rows, "source_file string, row_pos bigint, a string, b string")
+    got = one_copy_per_key(df, ["source_file", "row_pos"])
+    assert got.columns == df.columns
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted(set(rows), key=repr)
+
+
+def test_one_copy_per_key_with_key_only_columns(spark):
+    df = spark.createDataFrame([("a",), ("a",), (None,), (None,)], "k string")
+    got = [tuple(r) for r in one_copy_per_key(df, ["k"]).collect()]
+    assert sorted(got, key=repr) == sorted([("a",), (None,)], key=repr)
