@@ -17,10 +17,23 @@ from casereports.functions.cells import (
     parse_report_date,
     report_version,
 )
+from casereports.schema import SERIOUSNESS_CRITERIA
 
 CASE_KEY = ["dataset_id", "safetyreportid"]
 FILE_ORDER = ["loaded_at", "source_file", "row_pos"]
 
+# The prepared columns that row- and case-grain facts read. Free text such as
+# the narrative is left out, so a facts run never copies it.
+FACT_ROW_COLUMNS = CASE_KEY + FILE_ORDER + [
+    "receive_date",
+    "is_serious",
+    "age_group",
+    "patient_patientsex",
+    "occurcountry",
+    "patient_reaction_reactionmeddrapt",
+    "patient_reaction_reactionoutcome",
+] + SERIOUSNESS_CRITERIA
+
 
 def prepare_case_rows(rows: DataFrame) -> DataFrame:
     """Add receive_date, is_serious, age and age_group to ingested rows."""

@@ -21,8 +21,8 @@ from casereports.storage import new_run_dir, write_table
 class CaseReportStages:
     """The chain ingest -> prepare -> dedup -> facts over one folder of tables.
 
-    With ``materialize`` the prepared rows are written once as a table in the
-    shared folder and the two per-grain aggregates are written as small
+    With ``materialize`` the prepared rows, cut to the columns facts read, are
+    written once as a table in the shared folder and the two per-grain aggregates are written as small
     tables, so a job that derives many facts scans the raw rows exactly once
     and every fact reads a small table. Without it, stages stay lazy for jobs
     that read a stage once.
@@ -57,7 +57,8 @@ class CaseReportStages:
     def prepared(self) -> DataFrame:
         prepared = prepare.prepare_case_rows(self.rows)
         if self.materialize:
-            prepared = write_table(prepared, self.run_dir + "/prepared_rows")
+            # Only the columns facts read are written; the narrative stays behind.
+            prepared = write_table(prepared.select(*prepare.FACT_ROW_COLUMNS), self.run_dir + "/fact_rows")
         return prepared
 
     @cached_property
