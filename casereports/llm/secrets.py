@@ -69,47 +69,65 @@ def _upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(700.0))))
 
 
-def _randomness(symbols: Column, alphabet: str) -> Column:
-    """The p-value of three tests together: near 0 for text, uniform from 0 to 1 for random symbols."""
-    size, letters = len(alphabet), F.split(F.lit(alphabet), "")
-    n = F.char_length(symbols).cast("double")
-    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
-
-    squares = total(F.transform(letters, lambda c: F.pow(n - F.char_length(F.replace(symbols, c, F.lit(""))), 2)))
-    degrees = size - 1.0
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
+
+
+def _encoded(string: Column) -> Column:
+    """The encoding a string seems to have, as a number and an alphabet, and its symbols."""
+    def of(encoding: int, symbols: Column, alphabet: str) -> Column:
+        return F.struct(F.lit(encoding).alias("encoding"), symbols.alias("symbols"), F.lit(alphabet).alias("alphabet"))
+
+    bare = F.translate(string, "-_=", "+/")
+    return (F.when(string.rlike("^[0-9a-fA-F]+$"), of(0, F.lower(string), _HEX))
+            .when(bare.rlike("^[A-Z2-7]+$"), of(1, bare, _BASE32)).otherwise(of(2, bare, _BASE64)))
+
+
+def _counted(e: Column) -> Column:
+    """What the tests need to know of a string's symbols; their values go from 1 to the size of the alphabet."""
+    symbols, alphabet = e["symbols"], e["alphabet"]
+    n, size = F.char_length(symbols).cast("double"), F.char_length(alphabet).cast("double")
+    values = F.transform(F.split(symbols, ""), lambda c: F.position(c, alphabet).cast("double"))
+    uses = F.transform(F.split(alphabet, ""), lambda c: F.pow(n - F.char_length(F.replace(symbols, c, F.lit(""))), 2))
+    return F.struct(e["encoding"].alias("encoding"), n.alias("n"), size.alias("size"), values.alias("values"),
+                    _total(uses).alias("squares"))
+
+
+def _centred(c: Column) -> Column:
+    """The counts, with each value's distance from their mean and whether it is in the alphabet's upper half."""
+    away = _let(_total(c["values"]) / c["n"], lambda mean: F.transform(c["values"], lambda v: v - mean))
+    upper = F.array_join(F.transform(c["values"], lambda v: F.when(2 * v > c["size"], F.lit("1")).otherwise(F.lit("0"))), "")
+    return F.struct(c["encoding"].alias("encoding"), c["n"].alias("n"), c["size"].alias("size"), c["squares"].alias("squares"),
+                    away.alias("away"), upper.alias("upper"))
+
+
+def _p_values(c: Column) -> Column:
+    """The p-values of the three tests."""
+    n, degrees = c["n"], c["size"] - 1
     spread = 2 / (9 * degrees)
-    chi = _upper_tail((F.pow(F.greatest(squares * size / n - n, F.lit(0.0)) / degrees, 1 / 3) - (1 - spread)) / spread**0.5)
+    uneven = F.greatest(c["squares"] * c["size"] / n - n, F.lit(0.0)) / degrees
+    uniform = _upper_tail((F.pow(uneven, 1 / 3) - (1 - spread)) / F.sqrt(spread))
 
-    halves = F.translate(symbols, alphabet, "0" * (size // 2) + "1" * (size // 2))
-    runs = F.char_length(F.regexp_replace(F.regexp_replace(halves, "0+", "0"), "1+", "1"))
-    low = F.char_length(F.replace(halves, F.lit("1"), F.lit(""))).cast("double")
+    runs = F.char_length(F.regexp_replace(F.regexp_replace(c["upper"], "0+", "0"), "1+", "1"))
+    low = F.char_length(F.replace(c["upper"], F.lit("1"), F.lit(""))).cast("double")
     pairs = 2 * low * (n - low)
     variance = pairs * (pairs - n) / (n * n * (n - 1))
     by_runs = F.when(variance > 0, 2 * _upper_tail(F.abs(runs - pairs / n - 1) / F.sqrt(variance))).otherwise(0.0)
 
-    values = F.transform(F.split(symbols, ""), lambda c: F.position(c, F.lit(alphabet)).cast("double"))
-
-    def serial(x: Column) -> Column:
-        mean = total(x) / n
-        products = total(F.zip_with(F.slice(x, 1, F.size(x) - 1), F.slice(x, 2, F.size(x) - 1),
-                                    lambda a, b: (a - mean) * (b - mean)))
-        deviation = total(F.transform(x, lambda a: (a - mean) * (a - mean)))
-        return F.when(deviation > 0, 2 * _upper_tail(F.abs(products / deviation) * F.sqrt(n))).otherwise(0.0)
-
-    worst = F.least(chi, by_runs, _let(values, serial))
-    return 1 - F.pow(1 - worst, 3)
+    away = c["away"]
+    neighbours = F.zip_with(F.slice(away, F.lit(1), F.size(away) - 1), F.slice(away, F.lit(2), F.size(away) - 1),
+                            lambda a, b: a * b)
+    deviation = _total(F.transform(away, lambda a: a * a))
+    serial = F.when(deviation > 0, 2 * _upper_tail(F.abs(_total(neighbours) / deviation) * F.sqrt(n))).otherwise(0.0)
+    kind = F.floor(F.log2(n)).cast("int") * 3 + c["encoding"]
+    return F.struct(kind.alias("kind"), F.array(uniform, by_runs, serial).alias("p"))
 
 
 def _tested(string: Column) -> Column:
-    """Encoding and length class of a string, and the p-value of its randomness."""
-    def of(encoding: int, symbols: Column, alphabet: str) -> Column:
-        length_class = F.floor(F.log2(F.char_length(symbols))).cast("int")
-        return F.struct((length_class * 3 + encoding).alias("kind"), _randomness(symbols, alphabet).alias("p"))
-
-    bare = F.translate(string, "-_=", "+/")
-    return (F.when(F.char_length(bare) < 16, F.struct(F.lit(0).alias("kind"), F.lit(0.0).alias("p")))
-            .when(string.rlike("^[0-9a-fA-F]+$"), of(0, F.lower(string), _HEX))
-            .when(bare.rlike("^[A-Z2-7]+$"), of(1, bare, _BASE32)).otherwise(of(2, bare, _BASE64)))
+    """Encoding and length class of a string, and how random it is: near 0 for text, evenly from 0 to 1 for chance."""
+    tested = _let(_let(_let(_encoded(string), _counted), _centred), _p_values)
+    return _let(tested, lambda t: F.struct(t["kind"].alias("kind"), F.when(
+        F.char_length(string) >= _LONG_STRING[2], 1 - F.pow(1 - F.array_min(t["p"]), 3)).otherwise(0.0).alias("p")))
 
 
 def _least_p(strings: DataFrame, false_share: float) -> dict[int, float]:
