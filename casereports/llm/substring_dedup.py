@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,7 +110,7 @@ def _blobs(rows: list[tuple], schema: str) -> pa.Table:
     """Rows of numbers and arrays; each array is stored as its bytes."""
     names, kinds = zip(*(field.split() for field in schema.split(", ")))
     columns = zip(*rows) if rows else [[]] * len(names)
-    return pa.table({name: pa.array([x.tobytes() if kind == "binary" else x for x in column],
+    return pa.table({name: pa.array([bytes(x) if kind == "binary" else x for x in column],
                                     pa.binary() if kind == "binary" else pa.int64())
                      for name, kind, column in zip(names, kinds, columns)})
 
@@ -181,10 +182,10 @@ def _send_surroundings(length: int, borders: np.ndarray):
         at, key, windows, of, around, same = (x[order] for x in (at, key, windows, of, around, same))
         first = np.flatnonzero(np.r_[True, (same[1:] != same[:-1]) | (key[1:] != key[:-1])]) if len(at) else np.zeros(0, np.int64)
         number = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(at)]))
-        rows, name = [], documents["chunk"][0].as_py()
+        rows, name, packer = [], documents["chunk"][0].as_py(), zstandard.ZstdCompressor(3)
         for bucket, part in _dealt(key[first], borders):
             places = slice(first[part.start], first[part.stop] if part.stop < len(first) else len(at))
-            rows.append((bucket, name, chunk.ids[of[first[part]]], around[first[part]], windows[first[part]],
+            rows.append((bucket, name, chunk.ids[of[first[part]]], packer.compress(around[first[part]]), windows[first[part]],
                          at[places].astype("<u4"), (number[places] - part.start).astype("<u4"),
                          chunk.ids[of[places]] > chunk.ids[of[first[number[places]]]]))
         return _blobs(rows, _AROUND)
@@ -199,7 +200,8 @@ def _compare_windows(length: int):
 
     def run(table: pa.Table) -> pa.Table:
         smallest, windows = _joined(table["smallest"], "<i8"), _joined(table["windows"], "<u8")
-        around = _joined(table["around"], np.uint8).reshape(-1, size)
+        around = b"".join(map(zstandard.ZstdDecompressor().decompress, table["around"].to_pylist()))
+        around = np.frombuffer(around, np.uint8).reshape(-1, size)
         found = np.zeros(len(smallest), np.uint64)
         for o in range(offsets):
             rows = np.flatnonzero(windows >> np.uint64(o) & np.uint64(1))
