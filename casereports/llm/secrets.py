@@ -125,9 +125,13 @@ def _p_values(c: Column) -> Column:
 
 def _tested(string: Column) -> Column:
     """Encoding and length class of a string, and how random it is: near 0 for text, evenly from 0 to 1 for chance."""
-    tested = _let(_let(_let(_encoded(string), _counted), _centred), _p_values)
-    return _let(tested, lambda t: F.struct(t["kind"].alias("kind"), F.when(
-        F.char_length(string) >= _LONG_STRING[2], 1 - F.pow(1 - F.array_min(t["p"]), 3)).otherwise(0.0).alias("p")))
+    def test(e: Column) -> Column:
+        long_enough = F.char_length(e["symbols"]) >= 16  # padding signs are no symbols
+        return F.when(long_enough, _let(_let(_counted(e), _centred), _p_values))
+
+    return _let(_let(_encoded(string), test), lambda t: F.struct(
+        F.coalesce(t["kind"], F.lit(0)).alias("kind"),
+        F.coalesce(1 - F.pow(1 - F.array_min(t["p"]), 3), F.lit(0.0)).alias("p")))
 
 
 def _least_p(strings: DataFrame, false_share: float) -> dict[int, float]:
