@@ -24,7 +24,7 @@ from casereports.schema import DEFAULT_NUMBER_PATTERN
 
 # One JSON lexical token that can carry a number: a string literal, a number
 # literal, or one of the three literal names.
-JSON_STRING_TOKEN = r'"(?:[^"\\]|\\.)*"'
+JSON_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 JSON_VALUE_TOKEN = JSON_STRING_TOKEN + r"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null"
 
 
@@ -130,10 +130,13 @@ def is_valid_json(doc: Column) -> Column:
     """True when ``doc`` is exactly one strict JSON value (surrounding white space allowed).
 
     Wrapping the text in brackets and asking for an array of length one rejects
-    trailing data; the two lexical checks reject the single quotes and raw
-    control characters the lenient JSON reader would accept.
+    further values. The reader stops at the first closing bracket, so a second
+    array with a zero behind the text must have length two. The two lexical
+    checks reject the single quotes and raw control characters the lenient JSON
+    reader would accept.
     """
-    one_value = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
+    one_value = (F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1) & (
+        F.json_array_length(F.concat(F.lit("["), doc, F.lit(",0]"))) == 2)
     outside_strings = F.regexp_replace(doc, JSON_STRING_TOKEN, "")
     strings = F.regexp_extract_all(doc, F.lit(JSON_STRING_TOKEN), F.lit(0))
     raw_control = F.exists(strings, lambda t: t.rlike("[\\x00-\\x1f]"))

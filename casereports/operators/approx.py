@@ -3,19 +3,12 @@
 * Distinct cases per dataset come from HyperLogLog sketches
   (``approx_count_distinct``): each task ships one small sketch per dataset,
   never the case ids.
-* Leading reaction terms come from mergeable frequent-item summaries
-  (Misra-Gries): every partition reduces its rows to at most ``capacity``
-  counters per dataset, the summaries are merged per dataset, and each
-  estimate undercounts a term by at most N / (capacity + 1), where N is the
-  dataset's number of rows with a term. With capacity 100 the error stays
-  below 1% of N, and every term more frequent than that is kept.
+* Leading reaction terms come from counts per term, summed up in each task before
+  they are shuffled. Every term is counted, so the figures are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,55 +35,13 @@ def approx_case_volume(prepared: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def _reduce_counters(counts: pd.DataFrame, capacity: int) -> pd.DataFrame:
-    """Misra-Gries reduction of exact (dataset_id, term, n) counts to ``capacity`` per dataset."""
-    out = []
-    for dataset_id, group in counts.groupby("dataset_id", sort=False):
-        group = group.sort_values("n", ascending=False)
-        if len(group) > capacity:
-            cut = group["n"].iloc[capacity]
-            group = group.iloc[:capacity].assign(n=lambda g: g["n"] - cut)
-            group = group[group["n"] > 0]
-        out.append(group)
-    if not out:
-        return counts.iloc[0:0]
-    return pd.concat(out, ignore_index=True)
-
-
-def approx_top_reactions(prepared: DataFrame, k: int = 10, capacity: int = 100) -> DataFrame:
-    """Up to k leading reaction terms per dataset with estimated counts, in one pass."""
-    terms = prepared.where(F.col("patient_reaction_reactionmeddrapt").isNotNull()).select(
-        "dataset_id", F.col("patient_reaction_reactionmeddrapt").alias("term")
-    )
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[tuple[str, str], int] = {}
-        for batch in batches:
-            for key, n in batch.groupby(["dataset_id", "term"], sort=False).size().items():
-                totals[key] = totals.get(key, 0) + int(n)
-            if len(totals) > 50 * capacity:
-                frame = pd.DataFrame([(d, t, n) for (d, t), n in totals.items()], columns=["dataset_id", "term", "n"])
-                frame = _reduce_counters(frame, capacity)
-                totals = {(r.dataset_id, r.term): int(r.n) for r in frame.itertuples(index=False)}
-        frame = pd.DataFrame([(d, t, n) for (d, t), n in totals.items()], columns=["dataset_id", "term", "n"])
-        yield _reduce_counters(frame, capacity).astype({"n": "int64"})
+def approx_top_reactions(prepared: DataFrame, k: int = 10) -> DataFrame:
+    """Up to k leading reaction terms per dataset with their counts, in one pass.
 
-    partial = terms.mapInPandas(summarise, "dataset_id string, term string, n bigint")
-    merged = partial.groupBy("dataset_id", "term").agg(F.sum("n").alias("n"))
-    # Merge step of the summaries: keep the top `capacity` per dataset and
-    # subtract the next counter, as in the per-partition reduction.
-    w = Window.partitionBy("dataset_id").orderBy(F.col("n").desc(), F.col("term").asc())
-    ranked = merged.withColumn("_r", F.row_number().over(w))
-    cut = ranked.where(F.col("_r") == capacity + 1).select("dataset_id", F.col("n").alias("_cut"))
-    kept = (
-        ranked.where(F.col("_r") <= capacity)
-        .join(cut, "dataset_id", "left")
-        .withColumn("estimated_n", (F.col("n") - F.coalesce("_cut", F.lit(0))).cast("double"))
-        .where(F.col("estimated_n") > 0)
-    )
-    w2 = Window.partitionBy("dataset_id").orderBy(F.col("estimated_n").desc(), F.col("term").asc())
-    return (
-        kept.withColumn("ord", F.row_number().over(w2).cast("int"))
-        .where(F.col("ord") <= k)
-        .select("dataset_id", F.col("term").alias("reaction"), "estimated_n", "ord")
-    )
+    Memory stays bounded without a limit on terms: grouped counts spill to disk.
+    """
+    counts = prepared.where(F.col("patient_reaction_reactionmeddrapt").isNotNull()).groupBy(
+        "dataset_id", F.col("patient_reaction_reactionmeddrapt").alias("reaction")
+    ).agg(F.count("*").cast("double").alias("estimated_n"))
+    leading = Window.partitionBy("dataset_id").orderBy(F.col("estimated_n").desc(), F.col("reaction").asc())
+    return counts.withColumn("ord", F.row_number().over(leading).cast("int")).where(F.col("ord") <= k)

@@ -29,6 +29,8 @@ from casereports.functions.numbers import (
 # JSON tokens including structure, for attributing values to top-level members.
 JSON_ANY_TOKEN = JSON_STRING_TOKEN + r"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null|[{}\[\]:,]"
 WORD = r"(?U)[\p{L}\p{N}]+"
+# A word, or a single character that is neither part of a word nor white space.
+WORD_OR_SIGN = r"(?U)[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"
 
 # Common English function words ignored when scoring claim support.
 STOP_WORDS = [
@@ -128,11 +130,15 @@ def _normal_term(c: Column) -> Column:
 
 
 def reaction_vocabulary(prepared: DataFrame) -> DataFrame:
-    """Distinct reaction terms, trimmed and lower-cased, with the first word each one contains."""
+    """Distinct reaction terms, trimmed and lower-cased, with the word or sign each one is looked up by.
+
+    It is the term's first word, or its first sign if the term has no word.
+    """
     terms = prepared.where(F.col("patient_reaction_reactionmeddrapt").isNotNull()).select(
         _normal_term(F.col("patient_reaction_reactionmeddrapt")).alias("term")
     ).distinct()
-    return terms.withColumn("first_word", F.regexp_extract("term", WORD, 0)).where(F.col("first_word") != "")
+    word = F.regexp_extract("term", WORD, 0)
+    return terms.withColumn("first_word", F.when(word != "", word).otherwise(F.regexp_extract("term", WORD_OR_SIGN, 0)))
 
 
 def mention_pattern(term: Column) -> Column:
@@ -150,26 +156,19 @@ def packet_strings(doc: Column) -> Column:
 def term_grounding(drafts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Reaction terms each draft mentions that its packet does not contain.
 
-    Candidates come from an equi-join of each text's distinct words with the
-    first word of every term, so a text meets only the terms that could occur
-    in it; each candidate is then confirmed by an exact whole-term match.
+    Candidates come from an equi-join of each text's distinct words and signs
+    with those the terms are looked up by, so a text meets only the terms that
+    could occur in it. Only ids take part in that join; the text and its packet
+    are fetched for the candidates, which an exact whole-term match confirms.
     """
     text = F.lower(F.coalesce("generated_text", F.lit("")))
-    words = drafts.select(
-        "draft_id",
-        "dataset_id",
-        "section_id",
-        text.alias("text"),
-        packet_strings(F.col("evidence_json")).alias("packet"),
-        F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))).alias("first_word"),
-    )
-    candidates = words.join(vocabulary.select("first_word", "term"), "first_word")
-    mentioned = candidates.where(F.regexp_like(F.col("text"), mention_pattern(F.col("term"))))
-    return (
-        mentioned.where(~F.array_contains("packet", F.col("term")))
-        .select("draft_id", "term", "dataset_id", "section_id")
-        .dropDuplicates(["draft_id", "term"])
-    )
+    once = drafts.dropDuplicates(["draft_id"])
+    words = once.select("draft_id", F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD_OR_SIGN), F.lit(0)))).alias("first_word"))
+    candidates = words.join(vocabulary.select("first_word", "term"), "first_word").select("draft_id", "term")
+    texts = once.select("draft_id", "dataset_id", "section_id", text.alias("text"),
+                        packet_strings(F.col("evidence_json")).alias("packet"))
+    mentioned = candidates.join(texts, "draft_id").where(F.regexp_like(F.col("text"), mention_pattern(F.col("term"))))
+    return mentioned.where(~F.array_contains("packet", F.col("term"))).select("draft_id", "term", "dataset_id", "section_id")
 
 
 def content_words(text: Column) -> Column:

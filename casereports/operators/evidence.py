@@ -129,7 +129,7 @@ def unknown_evidence_keys(report_sections: DataFrame) -> DataFrame:
 
 def json_string(c: Column) -> Column:
     """``c`` as a JSON string literal (quotes and escapes added, non-ASCII kept)."""
-    return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
+    return F.regexp_extract(F.to_json(F.array(c)), r"(?s)^\[(.*)\]$", 1)
 
 
 def _object(entries: Column, metric: str, value: str) -> Column:

@@ -109,11 +109,12 @@ def generate_sections(
     """Draft every section of ``prompts`` (dataset_id, report_id, section_id, messages).
 
     Returns dataset_id, report_id, section_id, generated_text (the reply with
-    outer white space removed, or the error placeholder) and error.
+    outer white space removed, or the error placeholder) and error. Sections are
+    dealt to ``partitions`` tasks, by default as many as the session has cores.
     """
     requests = prompts.select("dataset_id", "report_id", "section_id", "messages")
-    if partitions is not None:
-        requests = requests.repartition(partitions)
+    # Prompts are small, so adaptive execution would put them all into one task.
+    requests = requests.repartition(partitions or prompts.sparkSession.sparkContext.defaultParallelism)
 
     def draft(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = factory(temperature)

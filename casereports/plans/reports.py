@@ -43,7 +43,9 @@ RESULT_COLUMNS = [
 def _written_narratives(spark: SparkSession, narratives_dir: str) -> DataFrame | None:
     try:
         return spark.read.schema(generate.NARRATIVE_SCHEMA).parquet(narratives_dir + "/attempt-*")
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

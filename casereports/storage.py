@@ -1,8 +1,8 @@
 """Where jobs keep the tables and checkpoints they write.
 
 Jobs write into the shared folder the cluster names in ``spark.checkpoint.dir``.
-A session without that setting (a laptop or a test) gets a fresh local folder,
-set once per session. Every run writes below a new run folder, so a job never
+A local session without that setting (a laptop or a test) gets a fresh local
+folder, set once per session; on a cluster the setting is required. Every run writes below a new run folder, so a job never
 replaces output it did not create itself; readers pick the newest run.
 """
 
@@ -25,7 +25,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        # Local session without a configured shared folder.
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="casereports-")
         spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
     elif not spark.sparkContext.getCheckpointDir():
@@ -40,12 +41,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the reliable checkpoint folder and cut its lineage."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
                 cluster_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new ``path`` and return the table read back.

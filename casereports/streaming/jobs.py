@@ -37,21 +37,25 @@ from casereports.sources import ingest
 ROW_KEY = ["source_file", "row_pos"]
 
 
-def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
-                files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet file stream over ``folder`` with an explicit schema, oldest files first."""
+def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file stream over ``path`` with an explicit schema, oldest files first.
+
+    ``path`` is a table stored as one file or as a folder of part files, or a
+    pattern of such.
+    """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -72,11 +76,11 @@ def latest_changes(changes: DataFrame, key: list[str]) -> DataFrame:
 # ------------------------------------------------------------------ ingest
 
 
-def start_ingest_stream(rows_stream: DataFrame, source_files: DataFrame, out_dir: str,
+def start_ingest_stream(rows_stream: DataFrame, source_files: Callable[[], DataFrame], out_dir: str,
                         checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Append accepted, cleaned rows to ``<out_dir>/rows`` exactly once; quarantine the rest.
 
-    ``source_files`` is read per batch, so files registered after the stream
+    ``source_files`` is called for each batch, so files registered after the stream
     started are seen. Both tables are partitioned by dataset.
     """
     spark = rows_stream.sparkSession
@@ -95,7 +99,7 @@ def start_ingest_stream(rows_stream: DataFrame, source_files: DataFrame, out_dir
         batch.write.mode("append").partitionBy("dataset_id").parquet(target)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        checks = ingest.file_header_checks(source_files)
+        checks = ingest.file_header_checks(source_files())
         tagged = batch.select(*ingest.ROW_COLUMNS).join(
             checks.select("source_file", "accepted", "duplicate_headers"), "source_file", "left"
         )
@@ -220,8 +224,8 @@ def latest_drafts(drafts: DataFrame) -> DataFrame:
     ).select("row.*")
 
 
-def read_drafts_stream(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
-    return read_stream(spark, folder, SECTION_DRAFTS_SCHEMA, file_glob)
+def read_drafts_stream(spark: SparkSession, path: str) -> DataFrame:
+    return read_stream(spark, path, SECTION_DRAFTS_SCHEMA)
 
 
 def grounding_monitor(drafts: DataFrame) -> DataFrame:

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from casereports.operators import grounding, metrics, prepare
 from casereports.schema import ICSR_ROWS_SCHEMA
 from casereports.sources import ingest
-from casereports.sources.tables import Tables
+from casereports.sources.tables import Tables, table_path
 from casereports.storage import new_run_dir
 from casereports.streaming import jobs
 
 
 def _ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    rows = jobs.read_stream(spark, tables_dir, ICSR_ROWS_SCHEMA, "icsr_rows.parquet", files_per_batch=1)
-    query = jobs.start_ingest_stream(rows, Tables(spark, tables_dir).source_files, out_dir, out_dir + "/_checkpoints/ingest")
+    rows = jobs.read_stream(spark, table_path(tables_dir, "icsr_rows"), ICSR_ROWS_SCHEMA, files_per_batch=1)
+    query = jobs.start_ingest_stream(rows, lambda: Tables(spark, tables_dir).source_files, out_dir, out_dir + "/_checkpoints/ingest")
     jobs.run_to_end(query)
 
 
@@ -116,7 +116,7 @@ def merge_case_followups(spark: SparkSession, tables_dir: str, out_dir: str | No
 def upsert_audit_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current audit table: per section key, only the latest draft and its evaluation."""
     out_dir = out_dir or new_run_dir(spark, "upsert_audit_records")
-    drafts = jobs.read_drafts_stream(spark, tables_dir, "section_drafts.parquet")
+    drafts = jobs.read_drafts_stream(spark, table_path(tables_dir, "section_drafts"))
     path = _changes(spark, out_dir, "latest_drafts", jobs.latest_drafts(drafts))
     current = jobs.latest_changes(spark.read.parquet(path), grounding.SECTION_KEY)
     return grounding.with_verdict(current).select(*grounding.DRAFT_COLUMNS, *grounding.VERDICT_COLUMNS)
@@ -125,6 +125,6 @@ def upsert_audit_records(spark: SparkSession, tables_dir: str, out_dir: str | No
 def streaming_grounding_monitor(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly grounding failures per report type, from the drafts stream."""
     out_dir = out_dir or new_run_dir(spark, "streaming_grounding_monitor")
-    drafts = jobs.read_drafts_stream(spark, tables_dir, "section_drafts.parquet")
+    drafts = jobs.read_drafts_stream(spark, table_path(tables_dir, "section_drafts"))
     path = _changes(spark, out_dir, "windows", jobs.grounding_monitor(drafts))
     return jobs.latest_changes(spark.read.parquet(path), ["report_id", "window_start"])

@@ -33,7 +33,7 @@ def test_sentence_trace(spark):
 
 def test_term_grounding(spark):
     vocab = spark.createDataFrame(
-        [(" Nausea ",), ("Acute kidney injury",), ("Rash",), ("rash",), ("Covid-19",), ("Fièvre",)],
+        [(" Nausea ",), ("Acute kidney injury",), ("Rash",), ("rash",), ("Covid-19",), ("Fièvre",), ("???",)],
         "patient_reaction_reactionmeddrapt string",
     )
     vocabulary = claims.reaction_vocabulary(vocab)
@@ -42,9 +42,10 @@ def test_term_grounding(spark):
         (packet, "Nausea and acute kidney injury were common; rashes were not."),
         (packet, "A RASH, then covid-19 and fièvres; nausea2 excluded."),
         (packet, "Covid-19x and fievre do not count."),
+        (packet, "Reported as ??? by the site."),
     ]
     rows = claims.term_grounding(drafts(spark, texts), vocabulary).collect()
-    assert sorted((r.draft_id, r.term) for r in rows) == [(1, "covid-19"), (1, "rash")]
+    assert sorted((r.draft_id, r.term) for r in rows) == [(1, "covid-19"), (1, "rash"), (3, "???")]
 
 
 def test_judge(spark):

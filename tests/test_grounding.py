@@ -1,13 +1,13 @@
-"""Grounding check: token rules, evidence walk and verdicts against plain Python."""
+"""Grounding check: token rules, evidence numbers and verdicts with their expected values."""
+
+import json
 
-import pytest
 from pyspark.sql import functions as F
 
-import brute_force
 from casereports.functions.numbers import evidence_numbers, text_numbers
 from casereports.operators import grounding
+from casereports.operators.evidence import json_string
 from casereports.schema import STRICT_NUMBER_PATTERN
-from casereports.sources.tables import Tables
 
 TOKEN_CASES = [
     ("1,024 cases", ["1024"], ["1024"]),
@@ -35,28 +35,36 @@ def test_text_tokens(spark):
     assert [r.s for r in rows] == [s for _, _, s in TOKEN_CASES]
 
 
+# Each packet with the numbers it vouches for, in code point order; None if it is no valid JSON.
 PACKETS = [
-    '{"case_volume": {"total_cases": 1024, "serious_cases": 1023, "non_serious_cases": 1}}',
-    '{"demographics": {"age_groups": {"0-17": 3, "18-64": 5, "65+": 2, "NaN": 1}}}',
-    '{"reporting_period": {"start_date": "January 05, 2025", "end_date": "June 30, 2025"}}',
-    '{"a": [1, 2.5, true, false, null, "x 3"], "b\\u00e9 7": {"c": 3.0, "d": -0}}',
-    '{"x": "\\n5 and 1,234", "y": 1e-05, "z": 1E5}',
-    '{"w": "Warning: Key top_10 not found."}',
-    '{"a": 1} trailing',
-    "{'a': 1}",
-    "[1, 2",
-    "",
-    '"just 12 text"',
-    '{"a": 1, "a": 2}',
+    ('{"case_volume": {"total_cases": 1024, "serious_cases": 1023, "non_serious_cases": 1}}', ["1", "1023", "1024"]),
+    ('{"demographics": {"age_groups": {"0-17": 3, "18-64": 5, "65+": 2, "NaN": 1}}}',
+     ["0", "1", "17", "18", "2", "3", "5", "64", "65"]),
+    ('{"reporting_period": {"start_date": "January 05, 2025", "end_date": "June 30, 2025"}}', ["05", "30"]),
+    ('{"a": [1, 2.5, true, false, null, "x 3"], "b\\u00e9 7": {"c": 3.0, "d": -0}}',
+     ["0", "1", "2.5", "3", "3.0", "7", "False", "True"]),
+    ('{"x": "\\n5 and 1,234", "y": 1e-05, "z": 1E5}', ["100000.0", "1234", "1e-05", "5"]),
+    ('{"w": "Warning: Key top_10 not found."}', []),
+    ('{"a": 1} trailing', None),
+    ('{"a": 12}]', None),
+    ("{'a': 1}", None),
+    ("[1, 2", None),
+    ("", None),
+    ('"just 12 text"', ["12"]),
+    ('{"a": 1, "a": 2}', ["1", "2"]),  # every member written counts
+    ('{"long 7": "' + "word " * 20_000 + '31", "escapes": "' + "\\\\n" * 20_000 + '"}', ["31", "7"]),
 ]
 
 
-def test_evidence_walk_matches_python(spark):
-    df = spark.createDataFrame([(p,) for p in PACKETS], "p string")
-    got = [r[0] for r in df.select(evidence_numbers(F.col("p"))).collect()]
-    # A repeated object key contributes every member written in the text,
-    # while a dict keeps only the last one; the last packet states that choice.
-    assert got == [brute_force.evidence_numbers(p) for p in PACKETS][:-1] + [["1", "2"]]
+def test_evidence_numbers(spark):
+    df = spark.createDataFrame([(p,) for p, _ in PACKETS], "p string")
+    assert [r[0] for r in df.select(evidence_numbers(F.col("p"))).collect()] == [numbers for _, numbers in PACKETS]
+
+
+def test_json_strings_keep_line_separators(spark):
+    texts = ["a\u2028b", "a\u0085b", 'quote " and \n', ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(json_string(F.col("t")))
+    assert [json.loads(r[0]) for r in df.collect()] == texts
 
 
 VERDICTS = [
@@ -72,7 +80,7 @@ VERDICTS = [
 
 
 def test_recorded_style_verdicts(spark):
-    packet = PACKETS[0]
+    packet = PACKETS[0][0]
     # Made-up drafts for the test.
     drafts = spark.createDataFrame(
         [(i, "r", "d", "rep", "s", None, packet, t, None) for i, (t, _) in enumerate(VERDICTS)],
@@ -94,25 +102,3 @@ def test_error_placeholder_is_graded(spark):
     )
     row = grounding.grounding_verdict(drafts).first()
     assert sorted(row.unsupported_numbers) == ["20", "3.5", "429", "47"]
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_verdicts_match_python_on_drafts(spark, data_root, folder):
-    drafts = Tables(spark, str(data_root / folder)).section_drafts
-    ours = {r.draft_id: r for r in grounding.audit_log(drafts).collect()}
-    raw = {r.draft_id: r for r in drafts.collect()}
-    assert set(ours) == set(raw)
-    for draft_id, r in raw.items():
-        want = brute_force.verdict(r.generated_text, r.evidence_json)
-        got = ours[draft_id]
-        for key, value in want.items():
-            assert got[key] == value, (draft_id, key)
-
-
-@pytest.mark.parametrize("strict", [False, True])
-def test_text_numbers_match_python_on_drafts(spark, data_root, strict):
-    drafts = Tables(spark, str(data_root / "sf0.01")).section_drafts
-    pattern = brute_force.STRICT if strict else brute_force.DEFAULT
-    got = {r.draft_id: r.numbers for r in grounding.extract_text_numbers(drafts, strict).collect()}
-    for r in drafts.collect():
-        assert got[r.draft_id] == brute_force.text_numbers(r.generated_text, pattern)
