@@ -46,7 +46,8 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | N
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    # A file source takes a plain path for a folder; a pattern may also match a single file.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if path[-1].isalnum() else path)
 
 
 def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
