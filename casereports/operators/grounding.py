@@ -10,6 +10,9 @@ dataset with map-side partial aggregation.
 
 from __future__ import annotations
 
+import json
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -261,3 +264,65 @@ def pending_sections(fanout: DataFrame, drafts: DataFrame) -> DataFrame:
     return joined.select(
         *SECTION_KEY, "section_ord", F.col("draft_id").alias("last_draft_id"), reason.alias("reason")
     ).where(F.col("reason").isNotNull())
+
+
+def section_draft_history(drafts: DataFrame) -> DataFrame:
+    """Every distinct draft of a section, numbered in time, with its verdict and whether that changed.
+
+    The verdict is computed before the sections are brought together, so the
+    evidence packets are not shuffled for it.
+    """
+    columns = ["draft_id", *SECTION_KEY, "run_id", "generated_at", "model_name", "generated_text", "error"]
+    graded = with_verdict(distinct_drafts(drafts)).select(*columns, "is_grounded", "unsupported_numbers")
+    w = Window.partitionBy(*SECTION_KEY).orderBy("generated_at", "draft_id")
+    return graded.select(
+        "draft_id",
+        *SECTION_KEY,
+        F.row_number().over(w).alias("draft_ord"),
+        *columns[4:],
+        "is_grounded",
+        "unsupported_numbers",
+        (F.col("is_grounded") != F.lag("is_grounded").over(w)).alias("verdict_changed"),
+    )
+
+
+def _json_members(text: str | None) -> dict:
+    """Top-level members of a JSON object; empty if ``text`` is none.
+
+    Numbers are wrapped decimals, so 3 equals 3.0 but neither true nor "3".
+    """
+    def number(token: str) -> tuple[Decimal]:
+        return (Decimal(token),)
+
+    def refuse(token: str):
+        raise ValueError(token)
+
+    try:
+        found = json.loads(text or "", parse_int=number, parse_float=number, parse_constant=refuse)
+    except (ValueError, ArithmeticError, RecursionError):
+        return {}
+    return found if isinstance(found, dict) else {}
+
+
+def changed_members(old: str | None, new: str | None) -> list[str]:
+    """Names of the top-level members that differ between two JSON objects, in code-point order."""
+    a, b = _json_members(old), _json_members(new)
+    changed = sorted(k for k in a.keys() | b.keys() if k not in a or k not in b or a[k] != b[k])
+    return [k.encode("utf-8", "replace").decode() for k in changed]  # an escape may name half a character
+
+
+def stale_sections(drafts: DataFrame, packets: DataFrame) -> DataFrame:
+    """Successfully drafted sections whose packet has changed since, with the changed evidence keys.
+
+    ``packets`` holds the present packet of every configured section. Only the
+    latest draft of each section reaches the comparison of the two packets.
+    """
+    latest = latest_per_section(
+        distinct_drafts(drafts).select("draft_id", *SECTION_KEY, "generated_at", "evidence_json",
+                                       F.col("generated_text").isNotNull().alias("has_text"), "error")
+    ).where("error IS NULL AND has_text")
+    pairs = latest.select("draft_id", *SECTION_KEY, F.col("evidence_json").alias("old")).join(
+        packets.select(*SECTION_KEY, F.col("evidence_json").alias("new")), SECTION_KEY)
+    changed = F.udf(changed_members, "array<string>", useArrow=True)
+    return pairs.select(*SECTION_KEY, "draft_id", changed("old", "new").alias("changed_keys")).where(
+        F.size("changed_keys") > 0)

@@ -96,8 +96,11 @@ def outcome_distribution(prepared: DataFrame, counts: DataFrame | None = None) -
 
 def reporting_period(datasets: DataFrame, prepared: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Earliest and latest valid receive date per dataset, with their report text."""
-    counts = counts if counts is not None else row_label_counts(prepared)
-    bounds = counts.where(F.col("part") == "rows").select("dataset_id", "start_date", "end_date")
+    if counts is None:
+        bounds = prepared.groupBy("dataset_id").agg(
+            F.min("receive_date").alias("start_date"), F.max("receive_date").alias("end_date"))
+    else:
+        bounds = counts.where(F.col("part") == "rows").select("dataset_id", "start_date", "end_date")
     known = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
     return (
         datasets.select("dataset_id")

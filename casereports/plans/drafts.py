@@ -119,6 +119,18 @@ def pending_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grounding.pending_sections(fanout, t.section_drafts)
 
 
+def section_draft_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the grounding of each report section changed from draft to draft."""
+    return grounding.section_draft_history(_drafts(spark, tables_dir))
+
+
+def stale_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drafted sections whose evidence no longer matches the present facts."""
+    from casereports.plans.sections import SectionStages
+
+    s = SectionStages(spark, tables_dir, materialize=True)
+    return grounding.stale_sections(s.tables.section_drafts, s.packets)
+
 
 def sentence_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each number of each sentence of every draft, with the evidence keys vouching for it."""

@@ -61,9 +61,16 @@ class CaseReportStages:
             prepared = write_table(prepared.select(*prepare.FACT_ROW_COLUMNS), self.run_dir + "/fact_rows")
         return prepared
 
+    @cached_property
+    def delivered(self) -> DataFrame:
+        """Prepared rows for results that identical copies of a row don't change."""
+        if self.materialize:
+            return self.prepared
+        return prepare.prepare_case_rows(ingest.delivered_rows(self.source_files, self.icsr_rows))
+
     @cached_property
     def cases(self) -> DataFrame:
-        return prepare.dedup_cases(self.prepared)
+        return prepare.dedup_cases(self.delivered)
 
     @cached_property
     def columns(self) -> DataFrame:
@@ -129,7 +136,7 @@ def dedup_cases(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 def dedup_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each case's latest follow-up version."""
-    return prepare.dedup_latest_version(CaseReportStages(spark, tables_dir).prepared)
+    return prepare.dedup_latest_version(CaseReportStages(spark, tables_dir).delivered)
 
 
 def case_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +149,7 @@ def case_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reporting_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = CaseReportStages(spark, tables_dir)
-    return metrics.reporting_period(s.safety_datasets, s.prepared, s.row_counts)
+    return metrics.reporting_period(s.safety_datasets, s.delivered)
 
 
 def case_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,12 +209,11 @@ def input_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile(s.columns, s.prepared)
 
 
-
 def approx_case_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct cases and serious share per dataset with rows."""
     from casereports.operators.approx import approx_case_volume as estimate
 
-    return estimate(CaseReportStages(spark, tables_dir).prepared)
+    return estimate(CaseReportStages(spark, tables_dir).delivered)
 
 
 def approx_top_reactions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -176,7 +176,19 @@ SECTION_DRAFTS_SCHEMA = T.StructType(
     ]
 )
 
+# Undecoded inbound files: CSV exports and workbooks.
+INBOUND_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("dataset_id", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("bytes", T.BinaryType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
+    "csv_exports": INBOUND_FILES_SCHEMA,
+    "workbooks": INBOUND_FILES_SCHEMA,
     "icsr_rows": ICSR_ROWS_SCHEMA,
     "source_files": SOURCE_FILES_SCHEMA,
     "safety_datasets": SAFETY_DATASETS_SCHEMA,

@@ -84,15 +84,23 @@ def accepted_files(source_files: DataFrame) -> DataFrame:
     return file_header_checks(source_files).where("accepted").select("source_file")
 
 
+def delivered_rows(source_files: DataFrame, icsr_rows: DataFrame) -> DataFrame:
+    """Raw rows of accepted files, markers as nulls, re-delivered copies included.
+
+    Enough for results that identical copies don't change, such as the first row
+    of each case; those need no shuffle to remove copies. A left-semi join keeps
+    the rows of accepted files: Spark broadcasts the file list when its measured
+    size is small and shuffles both sides otherwise.
+    """
+    return clean_cells(icsr_rows.join(accepted_files(source_files), "source_file", "left_semi"))
+
+
 def ingest_case_reports(source_files: DataFrame, icsr_rows: DataFrame) -> DataFrame:
-    """Raw rows of accepted files, markers as nulls, one copy per (source_file, row_pos).
+    """The delivered rows, one copy per (source_file, row_pos).
 
-    A left-semi join keeps the rows of accepted files: Spark broadcasts the file
-    list when its measured size is small and shuffles both sides otherwise. The
-    copy removal hashes on the row key, so no key can grow hot.
+    The copy removal hashes on the row key, so no key can grow hot.
     """
-    kept = icsr_rows.select(*ROW_COLUMNS).join(accepted_files(source_files), "source_file", "left_semi")
-    return clean_cells(kept.dropDuplicates(ROW_KEY))
+    return delivered_rows(source_files, icsr_rows).dropDuplicates(ROW_KEY)
 
 
 def quarantined_rows(source_files: DataFrame, icsr_rows: DataFrame) -> DataFrame:
