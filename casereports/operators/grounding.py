@@ -22,6 +22,7 @@ from casereports.functions.numbers import (
     text_numbers,
     unsupported,
 )
+from casereports.operators.documents import LAST, gather_sections, short_layout
 from casereports.schema import GENERATION_ERROR_FORMAT, STRICT_NUMBER_PATTERN
 
 DRAFT_COLUMNS = [
@@ -126,7 +127,7 @@ def run_summary(audit: DataFrame, report_sections: DataFrame) -> DataFrame:
     entries = audit.join(_section_order(report_sections), ["report_id", "section_id"], "left")
     entry = F.struct(
         F.struct(
-            F.coalesce("section_ord", F.lit(2**31 - 1)).alias("o"), "generated_at", "draft_id"
+            F.coalesce("section_ord", F.lit(LAST)).alias("o"), "generated_at", "draft_id"
         ).alias("k"),
         F.struct("section_id", "generated_text", "is_grounded", "unsupported_numbers").alias("v"),
     )
@@ -146,31 +147,13 @@ def run_summary(audit: DataFrame, report_sections: DataFrame) -> DataFrame:
 
 
 def assemble_report(audit: DataFrame, report_sections: DataFrame) -> DataFrame:
-    """Short-layout Markdown document of every report run.
-
-    Fragments: the report title line, then per section in order its heading
-    and its text, each text followed by a newline; joined by single newlines.
-    """
+    """Short-layout Markdown document of every report run."""
     titles = report_sections.dropDuplicates(["report_id"]).select("report_id", "report_title")
     entries = audit.join(_section_order(report_sections), ["report_id", "section_id"], "left")
-    entry = F.struct(
-        F.struct(F.coalesce("section_ord", F.lit(2**31 - 1)).alias("o"), "generated_at", "draft_id").alias("k"),
-        F.concat_ws(
-            "\n",
-            F.concat(F.lit("## "), F.col("section_title")),
-            F.concat(F.coalesce("generated_text", F.lit("")), F.lit("\n")),
-        ).alias("fragment"),
-    )
-    grouped = entries.groupBy("run_id").agg(
-        F.first("dataset_id").alias("dataset_id"),
-        F.first("report_id").alias("report_id"),
-        F.array_sort(F.collect_list(entry)).alias("_entries"),
-    )
-    with_title = grouped.join(titles, "report_id", "left")
-    body = F.array_join(F.transform("_entries", lambda e: e["fragment"]), "\n")
-    head = F.concat(F.lit("# "), F.coalesce("report_title", F.lit("")), F.lit("\n"))
-    document = F.when(F.size("_entries") > 0, F.concat(head, F.lit("\n"), body)).otherwise(head)
-    return with_title.select("run_id", "dataset_id", "report_id", document.alias("document"))
+    order = [F.coalesce("section_ord", F.lit(LAST)).alias("o"), F.col("generated_at"), F.col("draft_id")]
+    bodies = gather_sections(entries, ["run_id", "dataset_id", "report_id"], order).join(titles, "report_id", "left")
+    document = short_layout(F.col("report_title"), F.col("body"), F.col("n_fragments"))
+    return bodies.select("run_id", "dataset_id", "report_id", document.alias("document"))
 
 
 def latest_runs(audit: DataFrame) -> DataFrame:
