@@ -118,6 +118,12 @@ def _section_order(report_sections: DataFrame) -> DataFrame:
     )
 
 
+def _ordered_entry(*fields: str) -> F.Column:
+    """A draft's ``fields`` as ``v``, behind ``k``, which sorts the drafts of a run in section order."""
+    place = F.struct(F.coalesce("section_ord", F.lit(LAST)).alias("o"), "generated_at", "draft_id")
+    return F.struct(place.alias("k"), F.struct(*fields).alias("v"))
+
+
 def run_summary(audit: DataFrame, report_sections: DataFrame) -> DataFrame:
     """Each report run as its ordered list of sections with their grounding results.
 
@@ -125,12 +131,7 @@ def run_summary(audit: DataFrame, report_sections: DataFrame) -> DataFrame:
     group is small whatever the size of the table.
     """
     entries = audit.join(_section_order(report_sections), ["report_id", "section_id"], "left")
-    entry = F.struct(
-        F.struct(
-            F.coalesce("section_ord", F.lit(LAST)).alias("o"), "generated_at", "draft_id"
-        ).alias("k"),
-        F.struct("section_id", "generated_text", "is_grounded", "unsupported_numbers").alias("v"),
-    )
+    entry = _ordered_entry("section_id", "generated_text", "is_grounded", "unsupported_numbers")
     grouped = entries.groupBy("run_id").agg(
         F.first("dataset_id").alias("dataset_id"),
         F.first("report_id").alias("report_id"),
@@ -160,9 +161,19 @@ def latest_runs(audit: DataFrame) -> DataFrame:
     """For each (dataset, report), its latest run: greatest last generated_at, ties by run_id."""
     per_run = audit.groupBy("dataset_id", "report_id", "run_id").agg(F.max("generated_at").alias("last_at"))
     w = Window.partitionBy("dataset_id", "report_id").orderBy(F.col("last_at").desc(), F.col("run_id").desc())
-    return per_run.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").select(
-        "dataset_id", "report_id", "run_id"
-    )
+    return per_run.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+
+
+def current_reports(drafts: DataFrame, report_sections: DataFrame) -> DataFrame:
+    """The latest run of each (dataset, report) with its document and its audit log in section order."""
+    keys = ["dataset_id", "report_id", "run_id"]
+    latest = latest_runs(drafts)
+    chosen = drafts.join(latest, keys, "left_semi")
+    entries = with_verdict(chosen).join(_section_order(report_sections), ["report_id", "section_id"], "left")
+    entry = _ordered_entry("section_id", "evidence_json", "generated_text", "is_grounded", "unsupported_numbers")
+    logs = entries.groupBy(*keys).agg(F.array_sort(F.collect_list(entry)).alias("_entries"))
+    logs = logs.select(*keys, F.transform("_entries", lambda e: e["v"]).alias("audit"))
+    return assemble_report(chosen, report_sections).join(logs, keys).join(latest, keys)
 
 
 def generation_failures(drafts: DataFrame) -> DataFrame:

@@ -68,9 +68,7 @@ def assemble_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_report_markdown(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the latest document per dataset and report as UTF-8 Markdown; return the files read back.
 
-    Each export goes to a new folder below ``out_dir`` (one sub-folder per
-    dataset and report), so the newest export supersedes earlier ones without
-    deleting them.
+    Exporting again to the same ``out_dir`` supersedes what its readers saw before.
     """
     from casereports.sources.sinks import read_markdown_reports, write_markdown_reports
 
@@ -84,6 +82,15 @@ def export_report_markdown(spark: SparkSession, tables_dir: str, out_dir: str |
     return back.join(latest, ["dataset_id", "report_id"]).select("dataset_id", "report_id", "run_id", "document")
 
 
+def publish_current_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish each dataset's newest report beside its audit log; return what readers of ``out_dir`` see."""
+    from casereports.sources.sinks import publish_reports, read_published_reports
+
+    t = Tables(spark, tables_dir)
+    reports = grounding.current_reports(grounding.distinct_drafts(t.section_drafts), t.report_sections)
+    return read_published_reports(spark, publish_reports(reports, out_dir or new_run_dir(spark, "published")))
+
+
 def export_audit_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the audit table as JSON Lines and return it read back with its schema."""
     from casereports.sources.sinks import read_audit_json, write_audit_json

@@ -7,15 +7,16 @@ short-layout Markdown document per dataset and report plus the audit table.
 
 Drafts are written to ``<out_dir>/narratives`` before anything reads them, so
 the documents and the audit always see the same text even if Spark recomputes
-a stage. Restarting a run with the same ``out_dir`` drafts only the sections
-that have no written draft yet.
+a stage. They are written slice by slice: a run that stops midway keeps its
+finished slices, and restarting it with the same ``out_dir`` drafts only the
+sections that have no written draft yet. Readers of ``<out_dir>/reports``,
+``<out_dir>/full-reports`` and ``<out_dir>/audit`` always get the newest version.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from casereports.operators import documents, generate, grounding
 from casereports.operators.evidence import SECTION_KEY
 from casereports.plans.sections import SectionStages
 from casereports.sources.sinks import read_markdown_reports, write_markdown_reports
-from casereports.storage import new_run_dir
+from casereports.storage import new_run_dir, new_version, read_or_none, release
 
 RESULT_COLUMNS = [
     "dataset_id",
@@ -41,16 +42,15 @@ RESULT_COLUMNS = [
 
 
 def _written_narratives(spark: SparkSession, narratives_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(generate.NARRATIVE_SCHEMA).parquet(narratives_dir + "/attempt-*")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    return read_or_none(spark, narratives_dir + "/slice-*", generate.NARRATIVE_SCHEMA)
 
 
 class ReportRun:
-    """One report run over a folder of tables, writing below ``out_dir``."""
+    """One report run over a folder of tables, writing below ``out_dir``.
+
+    Sections are drafted in ``slices`` jobs of about equal size, each dealt to
+    ``partitions`` tasks; more slices lose less when a run is stopped.
+    """
 
     def __init__(
         self,
@@ -60,6 +60,7 @@ class ReportRun:
         factory: generate.GeneratorFactory = generate.template_factory,
         report_ids: list[str] | None = None,
         partitions: int | None = None,
+        slices: int = 8,
     ):
         self.spark = spark
         self.out_dir = out_dir or new_run_dir(spark, "report_run")
@@ -68,6 +69,7 @@ class ReportRun:
         self.stages.report_ids = report_ids
         self.factory = factory
         self.partitions = partitions
+        self.slices = slices
 
     def draft(self) -> DataFrame:
         """Draft every section without a written draft, then return all written drafts."""
@@ -75,8 +77,13 @@ class ReportRun:
         prompts = self.stages.prompts
         done = _written_narratives(self.spark, narratives_dir)
         todo = prompts if done is None else prompts.join(done.select(*SECTION_KEY), SECTION_KEY, "left_anti")
-        attempt = f"{narratives_dir}/attempt-{uuid.uuid4().hex}"
-        generate.generate_sections(todo, self.factory, self.partitions).write.mode("errorifexists").parquet(attempt)
+        todo = todo.select(*SECTION_KEY, "messages", F.pmod(F.xxhash64(*SECTION_KEY), F.lit(self.slices)).alias("slice"))
+        pending_dir = f"{self.out_dir}/pending-{uuid.uuid4().hex}"
+        todo.write.mode("errorifexists").partitionBy("slice").parquet(pending_dir)
+        pending = self.spark.read.schema(todo.schema).parquet(pending_dir)
+        for number in range(self.slices):
+            drafted = generate.generate_sections(pending.where(F.col("slice") == number), self.factory, self.partitions)
+            drafted.write.mode("errorifexists").parquet(f"{narratives_dir}/slice-{uuid.uuid4().hex}")
         return _written_narratives(self.spark, narratives_dir).dropDuplicates(SECTION_KEY)
 
     def results(self) -> DataFrame:
@@ -87,8 +94,10 @@ class ReportRun:
             .join(self.stages.packets, SECTION_KEY)
             .join(narratives, SECTION_KEY, "left")
         )
-        audit_dir = f"{self.out_dir}/audit-{uuid.uuid4().hex}"
+        version = new_version()
+        audit_dir = f"{self.out_dir}/audit/{version}"
         graded.write.mode("errorifexists").parquet(audit_dir)
+        release(self.spark, f"{self.out_dir}/audit", version)
         audit = self.spark.read.schema(graded.schema).parquet(audit_dir)
         self.audit = audit
         self.write_documents(audit)
@@ -100,7 +109,7 @@ class ReportRun:
         docs = body.select(
             *keys, documents.short_layout(F.col("report_title"), F.col("body"), F.col("n_fragments")).alias("document")
         )
-        return write_markdown_reports(docs, f"{self.out_dir}/reports-{uuid.uuid4().hex}")
+        return write_markdown_reports(docs, f"{self.out_dir}/reports")
 
 
 def report_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -137,7 +146,7 @@ def full_periodic_report(spark: SparkSession, tables_dir: str, out_dir: str | No
             F.col("n_fragments"), F.col("dataset_id"),
         ).alias("document"),
     )
-    path = write_markdown_reports(doc, f"{run.out_dir}/full-reports-{uuid.uuid4().hex}")
+    path = write_markdown_reports(doc, f"{run.out_dir}/full-reports")
     return read_markdown_reports(spark, path)
 
 

@@ -2,16 +2,23 @@
 
 Jobs write into the shared folder the cluster names in ``spark.checkpoint.dir``.
 A local session without that setting (a laptop or a test) gets a fresh local
-folder, set once per session; on a cluster the setting is required. Every run writes below a new run folder, so a job never
-replaces output it did not create itself; readers pick the newest run.
+folder, set once per session; on a cluster the setting is required.
+
+Output at a lasting path is kept in versions: each write makes a new folder
+below the path and, once complete, is entered in the path's list of releases.
+Readers open the newest release, so they see one whole version at a time, and a
+job never removes what an earlier run wrote.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _ROOT_KEY = "casereports.shared.dir"
 
@@ -41,6 +48,32 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
+def new_version() -> str:
+    """A version name that sorts after all earlier ones."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def release(spark: SparkSession, path: str, version: str) -> None:
+    """Make the completely written ``<path>/<version>`` the one that readers of ``path`` see."""
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(path + "/releases")
+
+
+def read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def newest_release(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest version released at ``path``, or None before the first."""
+    releases = read_or_none(spark, path + "/releases", "version string")
+    return None if releases is None else f"{path}/{releases.agg(F.max('version')).first()[0]}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
                 cluster_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new ``path`` and return the table read back.

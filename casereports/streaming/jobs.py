@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +32,7 @@ from casereports.operators import grounding, metrics, prepare
 from casereports.operators.prepare import CASE_KEY
 from casereports.schema import ICSR_ROWS_SCHEMA, SECTION_DRAFTS_SCHEMA
 from casereports.sources import ingest
+from casereports.storage import new_version, newest_release, read_or_none, release
 
 ROW_KEY = ["source_file", "row_pos"]
 
@@ -50,16 +50,6 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | N
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if path[-1].isalnum() else path)
 
 
-def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    """The table at ``path``, or None if nothing has been written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait until the stream has processed everything available, then stop it."""
     try:
@@ -71,7 +61,33 @@ def run_to_end(query: StreamingQuery) -> None:
 def latest_changes(changes: DataFrame, key: list[str]) -> DataFrame:
     """The latest change per key of a changes table (greatest batch id)."""
     w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    return changes.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "batch_id")
+    return changes.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+
+
+def merge_changes(spark: SparkSession, changes_path: str, schema: T.StructType, key: list[str],
+                  table_path: str) -> DataFrame:
+    """Merge the changes since the last merge into the current table at ``table_path`` and return it.
+
+    The table has one row per key. Changes lie in a folder per batch, so those that
+    were merged before are not read again. Each merge writes a new version of the
+    table; with nothing new, the last one stands.
+    """
+    columns, schema = schema.names, T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    changes = read_or_none(spark, changes_path, schema)
+    if changes is None:
+        changes = spark.createDataFrame([], schema)
+    merged = newest_release(spark, table_path)
+    if merged:
+        table = spark.read.schema(schema).parquet(merged)
+        last_merged = table.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+        changes = changes.where(F.col("batch_id") > last_merged)
+        if changes.isEmpty():
+            return table.select(*columns)
+        changes = table.unionByName(changes)
+    version = new_version()
+    latest_changes(changes, key).write.mode("errorifexists").parquet(f"{table_path}/{version}")
+    release(spark, table_path, version)
+    return spark.read.schema(schema).parquet(f"{table_path}/{version}").select(*columns)
 
 
 # ------------------------------------------------------------------ ingest
@@ -89,7 +105,7 @@ def start_ingest_stream(rows_stream: DataFrame, source_files: Callable[[], DataF
     row_schema = ICSR_ROWS_SCHEMA
 
     def append_new(batch: DataFrame, target: str, schema) -> None:
-        existing = _read_or_none(spark, target, schema)
+        existing = read_or_none(spark, target, schema)
         if existing is not None:
             files = batch.select("dataset_id", "source_file").distinct()
             seen = existing.join(files, ["dataset_id", "source_file"], "left_semi").select(*ROW_KEY)
@@ -100,6 +116,13 @@ def start_ingest_stream(rows_stream: DataFrame, source_files: Callable[[], DataF
         batch.write.mode("append").partitionBy("dataset_id").parquet(target)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            append_batch(batch)
+        finally:
+            batch.unpersist()
+
+    def append_batch(batch: DataFrame) -> None:
         checks = ingest.file_header_checks(source_files())
         tagged = batch.select(*ingest.ROW_COLUMNS).join(
             checks.select("source_file", "accepted", "duplicate_headers"), "source_file", "left"
@@ -136,12 +159,18 @@ def rows_table_stream(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_changes_stream(changes: DataFrame, out_path: str, checkpoint_dir: str,
                          on_batch: Callable[[DataFrame, int], None] | None = None,
                          available_now: bool = True) -> StreamingQuery:
-    """Append every micro-batch of an update-mode aggregation to ``out_path`` with its batch id."""
+    """Append every micro-batch of an update-mode aggregation to ``out_path``, in a folder per batch id.
+
+    ``on_batch`` gets the batch as written, so the stateful aggregation runs once.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out_path)
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        tagged.write.mode("append").partitionBy("batch_id").parquet(out_path)
         if on_batch is not None:
-            on_batch(batch, batch_id)
+            written = read_or_none(batch.sparkSession, f"{out_path}/batch_id={batch_id}", batch.schema)
+            if written is not None:
+                on_batch(written, batch_id)
 
     writer = (
         changes.writeStream.outputMode("update")
@@ -169,10 +198,10 @@ def case_volume_from_changes(spark: SparkSession, safety_datasets: DataFrame, ch
     """Current volume per dataset from the per-case changes table; zeros for datasets without rows."""
     schema = "dataset_id string, safetyreportid string, is_serious boolean, " \
              "first_key struct<loaded_at:timestamp,source_file:string,row_pos:bigint>, batch_id bigint"
-    changes = _read_or_none(spark, changes_path, schema)
+    changes = read_or_none(spark, changes_path, schema)
     if changes is None:
         changes = spark.createDataFrame([], schema)
-    current = latest_changes(changes, CASE_KEY)
+    current = latest_changes(changes.join(safety_datasets, "dataset_id", "left_semi"), CASE_KEY)
     totals = current.groupBy("dataset_id").agg(
         F.count("*").alias("total_cases"), F.count_if("is_serious").alias("serious_cases")
     )
@@ -190,7 +219,7 @@ def reaction_counts(rows: DataFrame) -> DataFrame:
 
 def top_reactions_from_changes(spark: SparkSession, changes_path: str, k: int) -> DataFrame:
     schema = "dataset_id string, label string, n bigint, batch_id bigint"
-    changes = _read_or_none(spark, changes_path, schema)
+    changes = read_or_none(spark, changes_path, schema)
     if changes is None:
         changes = spark.createDataFrame([], schema)
     current = latest_changes(changes, ["dataset_id", "label"]).withColumn("part", F.lit("reaction"))

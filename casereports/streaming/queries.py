@@ -15,7 +15,7 @@ from casereports.operators import grounding, metrics, prepare
 from casereports.schema import ICSR_ROWS_SCHEMA
 from casereports.sources import ingest
 from casereports.sources.tables import Tables, table_path
-from casereports.storage import new_run_dir
+from casereports.storage import new_run_dir, read_or_none
 from casereports.streaming import jobs
 
 
@@ -32,6 +32,12 @@ def incremental_ingest_stream(spark: SparkSession, tables_dir: str, out_dir: str
     return jobs.read_rows_table(spark, out_dir)
 
 
+def _merged(spark: SparkSession, out_dir: str, name: str, current: DataFrame, key: list[str]) -> DataFrame:
+    """Run the stream ``current`` of each key's present row and merge it into the table ``<out_dir>/<name>``."""
+    changes_path = _changes(spark, out_dir, f"{name}_changes", current)
+    return jobs.merge_changes(spark, changes_path, current.schema, key, f"{out_dir}/{name}")
+
+
 def _changes(spark: SparkSession, out_dir: str, name: str, changes: DataFrame, on_batch=None) -> str:
     path = f"{out_dir}/{name}"
     query = jobs.start_changes_stream(changes, path, f"{out_dir}/_checkpoints/{name}", on_batch)
@@ -94,7 +100,7 @@ def streaming_evidence_facts(spark: SparkSession, tables_dir: str, out_dir: str
 def current_facts(spark: SparkSession, columns: DataFrame, facts_path: str) -> DataFrame:
     """Latest facts of every dataset; datasets that never received a row get the facts of no rows."""
     schema = "dataset_id string, metric string, ord int, label string, n bigint, text string, batch_id bigint"
-    written = jobs._read_or_none(spark, facts_path, schema)
+    written = read_or_none(spark, facts_path, schema)
     if written is None:
         written = spark.createDataFrame([], schema)
     last = written.groupBy("dataset_id").agg(F.max("batch_id").alias("batch_id"))
@@ -109,22 +115,21 @@ def merge_case_followups(spark: SparkSession, tables_dir: str, out_dir: str | No
     """The cases table kept current by merging each batch, a later follow-up replacing its case."""
     out_dir = out_dir or new_run_dir(spark, "merge_case_followups")
     _ingest(spark, tables_dir, out_dir)
-    path = _changes(spark, out_dir, "case_versions", jobs.latest_case_versions(jobs.rows_table_stream(spark, out_dir)))
-    return jobs.latest_changes(spark.read.parquet(path), prepare.CASE_KEY)
+    versions = jobs.latest_case_versions(jobs.rows_table_stream(spark, out_dir))
+    return _merged(spark, out_dir, "cases", versions, prepare.CASE_KEY)
 
 
 def upsert_audit_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current audit table: per section key, only the latest draft and its evaluation."""
     out_dir = out_dir or new_run_dir(spark, "upsert_audit_records")
     drafts = jobs.read_drafts_stream(spark, table_path(tables_dir, "section_drafts"))
-    path = _changes(spark, out_dir, "latest_drafts", jobs.latest_drafts(drafts))
-    current = jobs.latest_changes(spark.read.parquet(path), grounding.SECTION_KEY)
-    return grounding.with_verdict(current).select(*grounding.DRAFT_COLUMNS, *grounding.VERDICT_COLUMNS)
+    graded = grounding.with_verdict(jobs.latest_drafts(drafts))
+    records = graded.select(*grounding.DRAFT_COLUMNS, *grounding.VERDICT_COLUMNS)
+    return _merged(spark, out_dir, "audit", records, grounding.SECTION_KEY)
 
 
 def streaming_grounding_monitor(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly grounding failures per report type, from the drafts stream."""
     out_dir = out_dir or new_run_dir(spark, "streaming_grounding_monitor")
     drafts = jobs.read_drafts_stream(spark, table_path(tables_dir, "section_drafts"))
-    path = _changes(spark, out_dir, "windows", jobs.grounding_monitor(drafts))
-    return jobs.latest_changes(spark.read.parquet(path), ["report_id", "window_start"])
+    return _merged(spark, out_dir, "windows", jobs.grounding_monitor(drafts), ["report_id", "window_start"])

@@ -56,6 +56,14 @@ def test_flagged_and_unsupported(audit):
     assert found(grounding.unsupported_numbers(audit), "draft_id", "number") == {(2, "13"), (3, "503")}
 
 
+def test_current_report_has_the_audit_log_of_its_run(drafts, sections):
+    older = grounding.distinct_drafts(drafts).where("run_id = 'r1'")
+    report = grounding.current_reports(older, sections).collect()
+    assert [(r.run_id, [(e.section_id, e.is_grounded, e.unsupported_numbers) for e in r.audit]) for r in report] == [
+        ("r1", [("overview", False, ["13"]), ("profile", True, [])])]
+    assert report[0].document == "# Periodic Report\n\n## 1. Overview\n13 cases\n\n## 2. Profile\n12 cases\n"
+
+
 def test_runs_follow_the_configured_order(audit, drafts, sections):
     runs = {r.run_id: r for r in grounding.run_summary(audit, sections).collect()}
     assert [s.section_id for s in runs["r1"].sections] == ["overview", "profile"]

@@ -36,6 +36,36 @@ def test_markdown_round_trip(spark, tmp_path):
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in docs.collect())
 
 
+def test_second_export_supersedes_the_first(spark, tmp_path):
+    schema, path = "dataset_id string, report_id string, document string", str(tmp_path / "again")
+    sinks.write_markdown_reports(spark.createDataFrame([("a", "R", "old"), ("b", "R", "gone")], schema), path)
+    sinks.write_markdown_reports(spark.createDataFrame([("a", "R", "new")], schema), path)
+    assert [tuple(r) for r in sinks.read_markdown_reports(spark, path).collect()] == [("a", "R", "new")]
+    sinks.write_markdown_reports(spark.createDataFrame([], schema), path)
+    assert sinks.read_markdown_reports(spark, path).collect() == []
+
+
+def test_published_pair_is_that_of_the_newest_run(spark, tmp_path):
+    schema = ("dataset_id string, report_id string, run_id string, last_at timestamp, document string, "
+              "audit " + sinks.PUBLISHED_AUDIT)
+    path = str(tmp_path / "published")
+
+    def publish(*runs):
+        rows = [("a", "R", run, dt.datetime(2025, 1, day), f"{text}\n", [("s", "{}", text, True, [])])
+                for run, day, text in runs]
+        sinks.publish_reports(spark.createDataFrame(rows, schema), path)
+        return [(r.run_id, r.document, r.audit[0].generated_text) for r in sinks.read_published_reports(spark, path).collect()]
+
+    files = lambda: sorted(tmp_path.rglob("part-*"))
+    assert publish(("r2", 2, "two\u2028lines\n")) == [("r2", "two\u2028lines\n\n", "two\u2028lines\n")]
+    assert publish(("r3", 3, "three")) == [("r3", "three\n", "three")]
+    before = files()
+    assert publish(("r3", 3, "three")) == [("r3", "three\n", "three")]
+    assert files() == before  # what is current is not written again
+    assert publish(("r1", 1, "one")) == [("r3", "three\n", "three")]
+    assert publish(("r3", 3, "drafted anew")) == [("r3", "drafted anew\n", "drafted anew")]
+
+
 def test_audit_json_round_trip(spark, tmp_path):
     row = (1, "run", "ds", "rep", "sec", dt.datetime(2025, 1, 2, 3, 4, 5, 123456), '{"a": 1}', "né 5", None,
            False, ["5"], ["1"], ["5"])
