@@ -133,12 +133,14 @@ def _bitmaps(keep_first: bool):
     return run
 
 
-def line_keep_bitmaps(documents: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
+def line_keep_bitmaps(documents: DataFrame, min_documents: int = 10, keep_first: bool = False,
+                      keep_repeats: bool = False) -> DataFrame:
     """Which lines each document keeps, for the documents that lose any.
 
     A line that at least ``min_documents`` documents hold is dropped wherever it
     stands; with ``keep_first`` its first place in the document of the smallest
-    id stays. ``keep_bitmap`` is zlib-compressed and has one bit a line, 1 for
+    id stays, and with ``keep_repeats`` its further places in that document too,
+    so that of many copies of a text one stays whole. ``keep_bitmap`` is zlib-compressed and has one bit a line, 1 for
     kept, highest bit first; lines past its end are kept. ``text_key`` is
     ``xxhash64(text)`` and tells documents of the same id apart.
     """
@@ -153,6 +155,8 @@ def line_keep_bitmaps(documents: DataFrame, min_documents: int = 10, keep_first:
     dropped = (shared.withColumn("total", F.sum("docs").over(line)).withColumn("first", F.min(document).over(line))
                .where(F.col("settled") | (F.col("total") >= min_documents))
                .withColumn("keeps_first", ~F.col("settled") & F.lit(keep_first) & (F.col("first") == document)))
+    if keep_repeats:
+        dropped = dropped.where("NOT keeps_first")
     grouped = dropped.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("positions", "keeps_first")).alias("lines"))
     return grouped.mapInArrow(_bitmaps(keep_first), "doc_id long, text_key long, n_dropped long, keep_bitmap binary")
 

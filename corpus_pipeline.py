@@ -38,8 +38,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them hold."""
-    return _documents(docs, drop_lines(docs, line_keep_bitmaps(docs)), "kept_text")
+    """Documents without the lines that ten or more of them hold, each of which stays in one document.
+
+    So one of many copies of a text stays whole. Documents that have nothing left are left out.
+    """
+    kept = drop_lines(docs, line_keep_bitmaps(docs, keep_first=True, keep_repeats=True))
+    return _documents(docs, kept.where((F.col("n_dropped") == 0) | F.col("kept_text").rlike(r"[^ \t-\r]")), "kept_text")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
