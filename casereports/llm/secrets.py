@@ -6,8 +6,8 @@ in the encoding it seems to have: whether its symbols are equally frequent
 (chi-squared), whether runs of high and low symbols have the lengths of chance,
 and whether neighbours are correlated. Short strings pass such tests by chance
 more often, so the least p-value to report is set for each encoding and length
-class from the p-values of all strings in it, to keep false discoveries under a
-given share.
+class from the p-values of all distinct strings in it, to keep false discoveries
+under a given share. Copies of a string count once.
 
 Everything is built from Spark's own functions and runs inside the JVM.
 """
@@ -138,9 +138,12 @@ def _least_p(strings: DataFrame, false_share: float) -> dict[int, float]:
     """For each class the least p-value to report; a class is an encoding and a power of two of the length.
 
     Random strings fill all p-values evenly, so the upper half shows how many
-    there are. What a lower bin holds beyond that is text.
+    there are. What a lower bin holds beyond that is text. Strings with the same
+    ``key`` are copies and count once. Where text is so rare that all bins may be
+    reported, only p-values too small for any of that many random strings are not.
     """
-    bins = strings.groupBy("kind", F.least(F.floor(F.col("p") * _BINS), F.lit(_BINS - 1)).alias("bin")).count()
+    binned = strings.select("kind", F.least(F.floor(F.col("p") * _BINS), F.lit(_BINS - 1)).alias("bin"), "key")
+    bins = binned.distinct().groupBy("kind", "bin").count()
     least: dict[int, float] = {}
     by_kind: dict[int, list[int]] = {}
     for kind, at, n in bins.collect():  # at most 50 bins for each of some 60 classes
@@ -149,7 +152,7 @@ def _least_p(strings: DataFrame, false_share: float) -> dict[int, float]:
         random = sum(counts[_BINS // 2 :]) / (_BINS // 2)
         fits = [at for at in range(_BINS // 2 + 1)
                 if sum(counts[at:]) - random * (_BINS - at) <= false_share * sum(counts[at:])]
-        least[kind] = min(fits, default=_BINS // 2) / _BINS
+        least[kind] = min(fits, default=_BINS // 2) / _BINS or false_share / (random * _BINS)
     return least
 
 
@@ -168,7 +171,7 @@ def secret_spans(documents: DataFrame, false_share: float = 0.05) -> DataFrame:
 
     ``kind`` is the place in ``assign``, ``access``, ``hex``, ``random``. ``random`` has
     the strings that look random and overlap no known form. Matches are stored
-    without the strings themselves.
+    with a hash of long strings, without the strings themselves.
 
     A null text has no spans. Every row has its own result, also rows with a null
     or repeated id.
@@ -177,12 +180,13 @@ def secret_spans(documents: DataFrame, false_share: float = 0.05) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     known = F.concat(*[_spans(_matches(text, form), kind) for kind, form in enumerate(FORMS.values())])
     strings = F.transform(_matches(text, _LONG_STRING), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), _tested(s["found"]).alias("test")))
+        s["start"].alias("start"), s["end"].alias("end"), _tested(s["found"]).alias("test"),
+        F.xxhash64(s["found"]).alias("key")))
     path = new_run_dir(spark, "secrets")
     documents.select(F.col("doc_id").cast("long"), known.alias("known"), strings.alias("strings")).write.parquet(path)
     found = spark.read.parquet(path)
 
-    least = _least_p(found.select(F.explode("strings.test").alias("t")).select("t.kind", "t.p"), false_share)
+    least = _least_p(found.select(F.explode("strings").alias("s")).select("s.test.kind", "s.test.p", "s.key"), false_share)
     bound = F.create_map(*[F.lit(x) for pair in (least or {-1: 1.0}).items() for x in pair])
     random = F.filter("strings", lambda s: (s["test"]["p"] >= F.element_at(bound, s["test"]["kind"])) & ~F.exists(
         "known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
