@@ -25,7 +25,7 @@ _BLOCK_BYTES = 1 << 22
 _PART_BYTES = 1 << 20
 #: A-Z in lower case and every white space a space; lengths stay as they are.
 _PLAIN = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\x0b\x0c\r", b"     "))
-_MATCHES = "doc_id long, item_id long, n_edits long, start long, length long"
+_MATCHES = "doc_id long, item_id long, n_edits long, start long, length long, text_key long"
 
 
 def edits_allowed(length: int, percent: int) -> int:
@@ -126,10 +126,11 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, percent: int =
 
     Items that are null or shorter than eight bytes name no passage and match
     nothing. Documents without text have no matches. Repeated ids are kept apart
-    by row: each row that holds an item returns its own matches.
+    by row: each row that holds an item returns its own matches, with
+    ``xxhash64(text)`` as ``text_key``.
     """
     spark = documents.sparkSession
-    own = documents.select(F.col("doc_id").cast("long"), "text")
+    own = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     named = benchmark.select(F.col("item_id").cast("long"), "text").where(F.octet_length("text") >= _Q)
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = size // _BLOCK_BYTES + 1
@@ -147,20 +148,21 @@ def _scan(items: list[tuple[int, str]], percent: int):
         index = Items(items, percent)
         for batch in batches:
             texts = [(t or b"").translate(_PLAIN) for t in batch["text"].cast(pa.binary()).to_pylist()]
-            ids, first, rows = batch["doc_id"].to_pylist(), 0, []
+            ids, keys, first, rows = batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), 0, []
             while first < len(texts):
                 last, size = first, 0
                 while last < len(texts) and (last == first or size + len(texts[last]) <= _PART_BYTES):
                     size, last = size + len(texts[last]), last + 1
-                rows += [(ids[first + doc], *rest) for doc, *rest in index.matches(texts[first:last])]
+                rows += [(ids[first + doc], *rest, keys[first + doc]) for doc, *rest in index.matches(texts[first:last])]
                 first = last
-            columns = zip(*rows) if rows else [[]] * 5
+            columns = zip(*rows) if rows else [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                             names=["doc_id", "item_id", "n_edits", "start", "length"])
+                                             names=["doc_id", "item_id", "n_edits", "start", "length", "text_key"])
 
     return run
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every place where a document holds a benchmark item with at most ten percent of changes."""
-    return benchmark_matches(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    found = benchmark_matches(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.drop("text_key")

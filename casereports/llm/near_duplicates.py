@@ -32,6 +32,7 @@ from casereports.storage import new_run_dir
 _BANDS, _ROWS = 24, 4  # two sets of similarity 0.8 share no band once in 300,000 times
 _PLACES = _BANDS * _ROWS
 _BLOCK_SHINGLES = 1 << 20  # searched together in one task, times two
+_MEMBER = ["doc_id", "text_key", "home", "block", "blocks"]
 
 
 def similarity_sketches(sets: list[np.ndarray], places: int = _PLACES) -> np.ndarray:
@@ -80,9 +81,9 @@ def _sketches(size: int):
                     bands[i] = keys
                 digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in sets), "<i8").reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(digests[:, 0]),
+                    [part["doc_id"], part["text_key"], pa.array([len(s) for s in sets], pa.int64()), pa.array(digests[:, 0]),
                      pa.array(digests[:, 1]), pa.array(bands, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "d1", "d2", "bands"])
+                    names=["doc_id", "text_key", "n_shingles", "d1", "d2", "bands"])
 
     return run
 
@@ -93,8 +94,7 @@ def _with_sets(size: int):
         for batch in batches:
             for part in (batch[i : i + 1000] for i in range(0, batch.num_rows, 1000)):
                 sets = pa.array([s.tobytes() for s in _sets(part["text"], size, words)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part[c] for c in ("doc_id", "home", "block", "blocks")] + [sets],
-                                                 names=["doc_id", "home", "block", "blocks", "shingles"])
+                yield pa.RecordBatch.from_arrays([part[c] for c in _MEMBER] + [sets], names=[*_MEMBER, "shingles"])
 
     return run
 
@@ -146,16 +146,16 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _search(percent: int):
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
+        table = table.sort_by([("doc_id", "ascending"), ("text_key", "ascending")])
         group = linked_groups([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()], percent)
-        ids = table["doc_id"].to_numpy()
-        return pa.table({"a": ids, "b": ids[group]})
+        ids, keys = table["doc_id"].to_numpy(), table["text_key"].to_numpy()
+        return pa.table({"a_id": ids, "a_key": keys, "b_id": ids[group], "b_key": keys[group]})
 
     return run
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row.
+    """``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``kept`` for each row.
 
     Documents are linked if they share at least ``percent`` percent of all their
     shingles of ``shingle_words`` words; a shorter text is one shingle.
@@ -164,17 +164,19 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
 
     A text without words, also a null one, is linked with nothing and kept. Rows
     without an id can't be named: they are kept, have no component and link
-    nothing. Rows that share an id count as one document.
+    nothing. ``text_key`` is ``xxhash64(text)`` and tells documents of the same id
+    apart; rows that share both count as one document.
     """
     spark = documents.sparkSession
     run = new_run_dir(spark, "near-duplicates")
-    own = documents.select(F.col("doc_id").cast("long"), "text")
-    own.mapInArrow(_sketches(shingle_words), "doc_id long, n_shingles long, d1 long, d2 long, bands array<long>"
+    own = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    own.mapInArrow(_sketches(shingle_words), "doc_id long, text_key long, n_shingles long, d1 long, d2 long, bands array<long>"
                    ).write.parquet(f"{run}/sketches")
     sketches = spark.read.parquet(f"{run}/sketches")
 
     named = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    classes = named.groupBy("d1", "d2").agg(F.min("doc_id").alias("first"), F.any_value("n_shingles").alias("n_shingles"),
+    document = F.struct("doc_id", "text_key")
+    classes = named.groupBy("d1", "d2").agg(F.min(document).alias("first"), F.any_value("n_shingles").alias("n_shingles"),
                                             F.any_value("bands").alias("bands"))
     in_band = classes.select("first", F.explode("bands").alias("band"))
     leaders = in_band.groupBy("band").agg(F.min("first").alias("leader"), F.max("first").alias("last")).where("leader < last")
@@ -188,24 +190,25 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     shared_homes = total // _BLOCK_SHINGLES + 1
     blocks = F.floor(F.col("weight") / _BLOCK_SHINGLES).cast("int") + 1
     members = (hoods.join(weights.select("hood", blocks.alias("blocks")), "hood").select(
-        F.col("node").alias("doc_id"), "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"),
-        F.when(F.col("blocks") > 1, F.col("hood")).otherwise(-1 - F.pmod(F.xxhash64("hood"), F.lit(shared_homes))).alias("home")))
-    texts = own.join(members, "doc_id").select("doc_id", "home", "block", "blocks", "text")
-    sets = texts.mapInArrow(_with_sets(shingle_words), "doc_id long, home long, block int, blocks int, shingles binary")
+        "node.doc_id", "node.text_key", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"),
+        F.when(F.col("blocks") > 1, F.xxhash64("hood")).otherwise(-1 - F.pmod(F.xxhash64("hood"), F.lit(shared_homes))).alias("home")))
+    texts = own.join(members, ["doc_id", "text_key"]).select(*_MEMBER, "text")
+    sets = texts.mapInArrow(_with_sets(shingle_words), "doc_id long, text_key long, home long, block int, blocks int, shingles binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    paired = sets.select("doc_id", "home", "block", other, "shingles").select(
-        "doc_id", "home", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "shingles")
-    links = paired.groupBy("home", "i", "j").applyInArrow(_search(percent), "a long, b long")
-    found = connected_components(spark, links, f"{run}/links")
+    paired = sets.select("doc_id", "text_key", "home", "block", other, "shingles").select(
+        "doc_id", "text_key", "home", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "shingles")
+    links = paired.groupBy("home", "i", "j").applyInArrow(_search(percent), "a_id long, a_key long, b_id long, b_key long")
+    end = lambda side: F.struct(F.col(f"{side}_id").alias("doc_id"), F.col(f"{side}_key").alias("text_key")).alias(side)
+    found = connected_components(spark, links.select(end("a"), end("b")), f"{run}/links")
 
     of_class = classes.select("d1", "d2", "first").join(found, F.col("first") == F.col("node"), "left").select(
         "d1", "d2", F.coalesce("component", "first").alias("component"))
-    result = sketches.select("doc_id", "n_shingles", "d1", "d2").join(of_class, ["d1", "d2"], "left")
-    component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component")).otherwise(F.col("doc_id"))
-    return result.select("doc_id", "n_shingles", component.alias("component_id"),
-                         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    result = sketches.select("doc_id", "text_key", "n_shingles", "d1", "d2").join(of_class, ["d1", "d2"], "left")
+    component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component")).otherwise(document)
+    return result.select("doc_id", "text_key", "n_shingles", component["doc_id"].alias("component_id"),
+                         (document == component).alias("kept"))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups all documents whose four-word shingles agree by 80 percent."""
-    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=4)
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=4).drop("text_key")

@@ -32,6 +32,12 @@ def _documents(docs: DataFrame, rows: DataFrame, text: str) -> DataFrame:
     return rows.select(*[own[c].alias(c) for c in docs.columns])
 
 
+def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` without those whose id and text ``gone`` names; documents without an id are told apart by text."""
+    same = docs["doc_id"].cast("long").eqNullSafe(gone["doc_id"]) & (F.xxhash64(docs["text"]) == gone["text_key"])
+    return docs.join(gone, same, "left_anti")
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
     return _documents(docs, quality_ledger(docs, with_text=True).where(passes("v1")), "text")
@@ -48,14 +54,13 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    gone = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, near_duplicate_groups(docs).where("NOT kept").select("doc_id", "text_key"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = benchmark_matches(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    leaks = benchmark_matches(docs, read_table(spark, tables_dir, "benchmark"))
+    return _without(docs, leaks.select("doc_id", "text_key").distinct())
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
