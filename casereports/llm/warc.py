@@ -108,7 +108,7 @@ def _record(data: bytes | memoryview, at: int) -> tuple[dict, int]:
         raise Damaged("no version line")
     head, size = b"", 4096
     while b"\r\n\r\n" not in head:
-        if at + len(head) >= len(data) or len(head) > 1 << 20:
+        if at + len(head) >= len(data):
             raise Damaged("header without end")
         head, size = bytes(data[at : at + size]), size * 2
     head = head[: head.index(b"\r\n\r\n")]
