@@ -7,6 +7,7 @@ Rows are (id, text) pairs; a null text is None.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -112,3 +113,39 @@ def token_ids(rows, tokenizer, end=(0,)):
 
 def crc(ids) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+def ranked(rows, items, k=10):
+    """Scores every document for every item."""
+    words = [(i, re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", _lower(text or ""))) for i, text in rows]
+    words = [(i, Counter(found), len(found)) for i, found in words if found]
+    total, holders = sum(n for _, _, n in words), Counter(t for _, found, _ in words for t in found)
+    out = []
+    for item, text in items:
+        terms, best = set(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", _lower(text or ""))), []
+        for i, found, n in words:
+            m = 100 - 90 + 90 * n * len(words) // total
+            score = sum(int(1000 * math.log((2 * len(words) + 2) / (2 * holders[t] + 1))) * (1000000000 * found[t] // (1000 * found[t] + 8 * m))
+                        for t in terms & found.keys())
+            if score:
+                best.append((-score, i is None, i or 0, i))
+        out += [(item, rank, i, -score) for rank, (score, _, _, i) in enumerate(sorted(best)[:k], 1)]
+    return out
+
+
+def near_spellings(words, least_length=7, least_count=2, ratio=10):
+    counts = {w: n for w, n in Counter(words).items() if len(w) >= least_length and n >= least_count}
+
+    def one_apart(a, b):
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        short, long = sorted((a, b), key=len)
+        return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+
+    near = {w: sorted((v for v in counts if one_apart(w, v)), key=lambda v: (-counts[v], v)) for w in counts}
+    form = {w: v[0] if v and counts[v[0]] >= ratio * counts[w] else None for w, v in near.items()}
+
+    def root(w):
+        return w if form[w] is None else root(form[w])
+
+    return {w: (form[w], root(w), n, len(near[w]), counts.get(form[w])) for w, n in counts.items()}
