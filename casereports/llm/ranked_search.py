@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,10 +78,8 @@ class _Segment:
         ids = pa.array([[self.ids[i] for i in order]], pa.list_(pa.int64()))
         yield self._rows(pa.array([None], pa.string()), np.array([len(order)]), np.arange(len(order)), lengths, ids)
 
-        names = sorted(self.vocabulary)
-        place = np.empty(len(names), np.int64)
-        place[[self.vocabulary[t] for t in names]] = np.arange(len(names))
-        keys = place[np.concatenate([self.codes[i] for i in order])] * len(order) + np.repeat(np.arange(len(order)), lengths)
+        names = list(self.vocabulary)
+        keys = np.concatenate([self.codes[i] for i in order]) * len(order) + np.repeat(np.arange(len(order)), lengths)
         keys, counts = np.unique(keys, return_counts=True)
         starts = np.searchsorted(keys, np.arange(len(names) + 1) * len(order))
         for a in range(0, len(names), rows):
@@ -189,11 +188,13 @@ class _Search:
 
     def results(self) -> list[list[tuple[int, int]]]:
         """For each query up to k pairs of score and negative place of the document, in no order."""
+        active = range(len(self.open))
         while True:
-            ranges = [(q, r) for q in range(len(self.open)) if (r := self._next(q)) is not None]
+            ranges = [(q, r) for q in active if (r := self._next(q)) is not None]
+            active = [q for q, _ in ranges]
             if not ranges:
                 return self.found
-            query = np.array([q for q, _ in ranges])
+            query = np.array(active)
             _, low, high, split, parts = zip(*(r for _, r in ranges))
             low, high, split = np.array(low), np.array(high), np.array(split)
             sizes = np.array([p.shape[1] for p in parts])
@@ -228,7 +229,7 @@ def _segment_results(segment: pa.Table, queries: list[tuple[int, dict[str, int]]
     out: list[tuple] = []
     if asked:
         held = segment.select(["docs", "counts"]).take(pa.array(rows)).combine_chunks()
-        sizes = np.array([len(d) for d in held["docs"]])
+        sizes = pc.list_value_length(held["docs"]).to_numpy()
         docs = held["docs"].combine_chunks().flatten().to_numpy().astype(np.int64)
         counts = held["counts"].combine_chunks().flatten().to_numpy().astype(np.int64)
         impacts = np.repeat([weights[terms[i]] for i in rows], sizes) * (1_000_000_000 * counts // (1000 * counts + 8 * longer[docs]))
@@ -257,27 +258,25 @@ def search(index: DataFrame, queries: DataFrame, path: str, k: int = 10) -> Data
     rows = write_table(rows.withColumn("query", F.monotonically_increasing_id()), path + "/queries")
     asked = write_table(rows.mapInArrow(split, "item_id long, query long, terms array<string>"), path + "/query_terms")
     wanted = asked.select("query", F.explode("terms").alias("term"))
-    held = index.join(wanted.select("term").distinct(), "term", "left_semi")
-    holders = write_table(held.groupBy("term").agg(F.sum(F.size("docs")).alias("n_docs")), path + "/holders")
+    blocks = 1 + (wanted.agg(F.sum(F.octet_length("term") + 8)).first()[0] or 0) // _QUERY_BYTES
     about = index.where("term IS NULL")
     n_docs, n_terms = about.agg(F.sum(F.size("docs")), F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, c: a + c))).first()
-    weighted = wanted.join(holders, "term").withColumn("block", F.pmod(F.xxhash64("query"), F.lit(
-        1 + (wanted.agg(F.sum(F.octet_length("term") + 8)).first()[0] or 0) // _QUERY_BYTES)))
 
-    def searcher(asked_now: list[tuple[int, dict[str, int]]]):
-        return lambda segment: _segment_results(segment, asked_now, n_docs, n_terms, k)
+    def searcher(weighted: list[tuple[int, dict[str, int]]]):
+        return lambda segment: _segment_results(segment, weighted, n_docs, n_terms, k)
 
     best = None
-    for block, in sorted(weighted.select("block").distinct().collect()):
-        own = weighted.where(F.col("block") == block)
+    for block in range(blocks):
+        own = wanted.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block)
+        # A block of queries is small by its definition, so its terms can go to every task.
+        lists = index.join(F.broadcast(own.select("term").distinct()), "term", "left_semi")
+        holders = {r.term: r.n for r in lists.groupBy("term").agg(F.sum(F.size("docs")).alias("n")).collect()}
         terms: defaultdict[int, dict[str, int]] = defaultdict(dict)
-        for r in own.collect():
-            terms[r.query][r.term] = math.floor(1000 * math.log((2 * n_docs + 2) / (2 * r.n_docs + 1)))
-        lists = index.join(own.select("term").distinct(), "term", "left_semi").unionByName(about)
-        found = lists.groupBy("segment").applyInArrow(searcher(sorted(terms.items())), "query long, doc_id long, score long")
+        for query, term in own.collect():
+            if term in holders:
+                terms[query][term] = math.floor(1000 * math.log((2 * n_docs + 2) / (2 * holders[term] + 1)))
+        found = lists.unionByName(about).groupBy("segment").applyInArrow(searcher(sorted(terms.items())), "query long, doc_id long, score long")
         best = found if best is None else best.union(found)
-    if best is None:
-        best = index.sparkSession.createDataFrame([], "query long, doc_id long, score long")
     order = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col("doc_id").asc_nulls_last())
     best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return best.join(rows.select("query", "item_id"), "query").select("item_id", "rank", "doc_id", "score")
