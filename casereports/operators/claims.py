@@ -125,7 +125,8 @@ def sentence_trace(drafts: DataFrame) -> DataFrame:
     return per_number.select("draft_id", "sentence_ord", "number", "sentence", keys.alias("supporting_keys"))
 
 
-def _normal_term(c: Column) -> Column:
+def normal_term(c: Column) -> Column:
+    """A term as it is compared: trimmed and lower-cased."""
     return F.lower(strip_outer_space(c))
 
 
@@ -135,7 +136,7 @@ def reaction_vocabulary(prepared: DataFrame) -> DataFrame:
     It is the term's first word, or its first sign if the term has no word.
     """
     terms = prepared.where(F.col("patient_reaction_reactionmeddrapt").isNotNull()).select(
-        _normal_term(F.col("patient_reaction_reactionmeddrapt")).alias("term")
+        normal_term(F.col("patient_reaction_reactionmeddrapt")).alias("term")
     ).distinct()
     word = F.regexp_extract("term", WORD, 0)
     return terms.withColumn("first_word", F.when(word != "", word).otherwise(F.regexp_extract("term", WORD_OR_SIGN, 0)))
@@ -150,25 +151,29 @@ def mention_pattern(term: Column) -> Column:
 def packet_strings(doc: Column) -> Column:
     """Every key and string value of a JSON packet at any depth, trimmed and lower-cased."""
     strings = F.regexp_extract_all(doc, F.lit(JSON_STRING_TOKEN), F.lit(0))
-    return F.array_distinct(F.transform(strings, lambda s: _normal_term(decode_json_string(s))))
+    return F.array_distinct(F.transform(strings, lambda s: normal_term(decode_json_string(s))))
 
 
-def term_grounding(drafts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Reaction terms each draft mentions that its packet does not contain.
+def mentioned_terms(texts: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
+    """``texts`` with a row for each vocabulary ``term`` that their lower-cased ``text`` mentions.
 
     Candidates come from an equi-join of each text's distinct words and signs
     with those the terms are looked up by, so a text meets only the terms that
-    could occur in it. Only ids take part in that join; the text and its packet
-    are fetched for the candidates, which an exact whole-term match confirms.
+    could occur in it. Only ``key`` takes part in that join; the text is fetched
+    for the candidates, which an exact whole-term match confirms.
     """
-    text = F.lower(F.coalesce("generated_text", F.lit("")))
-    once = drafts.dropDuplicates(["draft_id"])
-    words = once.select("draft_id", F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD_OR_SIGN), F.lit(0)))).alias("first_word"))
-    candidates = words.join(vocabulary.select("first_word", "term"), "first_word").select("draft_id", "term")
-    texts = once.select("draft_id", "dataset_id", "section_id", text.alias("text"),
-                        packet_strings(F.col("evidence_json")).alias("packet"))
-    mentioned = candidates.join(texts, "draft_id").where(F.regexp_like(F.col("text"), mention_pattern(F.col("term"))))
-    return mentioned.where(~F.array_contains("packet", F.col("term"))).select("draft_id", "term", "dataset_id", "section_id")
+    words = texts.select(key, F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD_OR_SIGN), F.lit(0)))).alias("first_word"))
+    candidates = words.join(vocabulary.select("first_word", "term"), "first_word").select(key, "term")
+    return candidates.join(texts, key).where(F.regexp_like(F.col("text"), mention_pattern(F.col("term"))))
+
+
+def term_grounding(drafts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Reaction terms each draft mentions that its packet does not contain."""
+    texts = drafts.dropDuplicates(["draft_id"]).select(
+        "draft_id", "dataset_id", "section_id", F.lower(F.coalesce("generated_text", F.lit(""))).alias("text"),
+        packet_strings(F.col("evidence_json")).alias("packet"))
+    return mentioned_terms(texts, "draft_id", vocabulary).where(~F.array_contains("packet", F.col("term"))).select(
+        "draft_id", "term", "dataset_id", "section_id")
 
 
 def content_words(text: Column) -> Column:
