@@ -11,6 +11,7 @@ block is compared with all documents.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from casereports.sources.tables import read_table
 
-_Q = 8  # bytes, so that a q-gram is a 64-bit number
+_Q = 8  # bytes at most, so that a q-gram is a 64-bit number
 _BLOCK_BYTES = 1 << 22
 _PART_BYTES = 1 << 20
 #: A-Z in lower case and every white space a space; lengths stay as they are.
@@ -29,8 +30,13 @@ _MATCHES = "doc_id long, item_id long, n_edits long, start long, length long, te
 
 
 def edits_allowed(length: int, percent: int) -> int:
-    """``percent`` percent of an item's bytes, but no more than its q-grams can prove."""
-    return min(length * percent // 100, (length - _Q) // _Q)
+    """``percent`` percent of an item's bytes."""
+    return length * percent // 100
+
+
+def gram_size(length: int, percent: int) -> int:
+    """The longest q-grams of which an item keeps at least one through all edits it may have."""
+    return min(_Q, length // (edits_allowed(length, percent) + 1))
 
 
 def align(item: bytes, text: bytes, limit: int) -> tuple[int, int, int] | None:
@@ -55,14 +61,14 @@ def align(item: bytes, text: bytes, limit: int) -> tuple[int, int, int] | None:
 
 
 class Items:
-    """A block of benchmark items and the places of their q-grams."""
+    """Benchmark items whose q-grams have one size, and the places of these."""
 
-    def __init__(self, items: list[tuple[int, str]], percent: int):
-        found = [(i, t.encode().translate(_PLAIN).strip()) for i, t in items if t]
-        self.items = [(i, t, edits_allowed(len(t), percent)) for i, t in found if len(t) >= _Q]
+    def __init__(self, items: list[tuple[int, bytes]], percent: int, size: int = _Q):
+        self.size = size
+        self.items = [(i, t, edits_allowed(len(t), percent)) for i, t in items]
         grams, which, place = [], [], []
         for n, (_, text, _) in enumerate(self.items):
-            own = _grams(text)
+            own = _grams(text, size)
             grams.append(own)
             which.append(np.full(len(own), n))
             place.append(np.arange(len(own)))
@@ -75,12 +81,12 @@ class Items:
         self.likely[_short(self.grams)] = True
         self.longest = max((len(t) for _, t, _ in self.items), default=0)
         self.edits = np.array([k for _, _, k in self.items], np.int64)
-        self.least = np.array([len(t) + 1 - _Q * (k + 1) for _, t, k in self.items], np.int64)
+        self.least = np.array([len(t) + 1 - size * (k + 1) for _, t, k in self.items], np.int64)
 
     def matches(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int, int]]:
         """Text, item, edits, start and length of every place where an item occurs."""
         joined = b"\0".join(texts) + b"\0" * _Q
-        grams = _grams(joined)
+        grams = _grams(joined, self.size)
         at = np.flatnonzero(self.likely[_short(grams)])
         found = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         hit = self.grams[found] == grams[at]
@@ -95,22 +101,29 @@ class Items:
         after = np.r_[key[1:] == key[:-1] + 1, False] * np.r_[hits[1:], 0]
         enough = hits + after >= self.least[key // bands]
         starts, seen = np.cumsum([0] + [len(t) + 1 for t in texts]), {}
-        for k in key[enough].tolist():
-            n, band = divmod(k, bands)
+        which, band = np.divmod(key[enough], bands)
+        if not len(which):
+            return
+        limits = self.edits[which]
+        left = band * (limits + 1) - shift
+        docs = np.clip(np.searchsorted(starts, left + 2 * limits + 1, side="right") - 1, 0, len(texts) - 1)
+        # Bands that follow each other, as in a long ruled line, are one region and aligned once.
+        first = np.flatnonzero(np.r_[True, (np.diff(which) != 0) | (np.diff(band) != 1) | (np.diff(docs) != 0)])
+        last = np.r_[first[1:], len(which)] - 1
+        for n, doc, region, wide in zip(which[first].tolist(), docs[first].tolist(), left[first].tolist(), (left[last] - left[first]).tolist()):
             item_id, text, limit = self.items[n]
-            left = band * (limit + 1) - shift
-            doc = min(max(int(np.searchsorted(starts, left + 2 * limit + 1, side="right")) - 1, 0), len(texts) - 1)
-            begin = max(0, left - limit - int(starts[doc]))
-            place = align(text, texts[doc][begin : begin + len(text) + 4 * limit + 2], limit)
+            begin = max(0, region - limit - int(starts[doc]))
+            place = align(text, texts[doc][begin : begin + len(text) + 4 * limit + 2 + wide], limit)
             if place:
                 seen.setdefault((doc, n, begin + place[1]), (doc, item_id, place[0], begin + place[1], place[2] - place[1]))
         yield from seen.values()
 
 
-def _grams(text: bytes) -> np.ndarray:
-    """The 8 bytes from each place on as a number."""
-    n = len(text) - _Q + 1
-    return np.ndarray((max(n, 0),), "<u8", text, strides=(1,)).copy()
+def _grams(text: bytes, size: int = _Q) -> np.ndarray:
+    """The ``size`` bytes from each place on as a number."""
+    n = len(text) - size + 1
+    grams = np.ndarray((max(n, 0),), "<u8", text + b"\0" * _Q, strides=(1,)).copy()
+    return grams if size == _Q else grams & np.uint64((1 << 8 * size) - 1)
 
 
 def _short(grams: np.ndarray) -> np.ndarray:
@@ -124,14 +137,15 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, percent: int =
     changed; letter case of A-Z and the kind of white space don't count.
     ``start`` and ``length`` are in bytes of the UTF-8 text.
 
-    Items that are null or shorter than eight bytes name no passage and match
-    nothing. Documents without text have no matches. Repeated ids are kept apart
+    Null and blank items match nothing; short ones are searched for like any other.
+    A text that repeats itself closely around an item, such as a ruled line, counts as
+    one place. Documents without text have no matches. Repeated ids are kept apart
     by row: each row that holds an item returns its own matches, with
     ``xxhash64(text)`` as ``text_key``.
     """
     spark = documents.sparkSession
     own = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
-    named = benchmark.select(F.col("item_id").cast("long"), "text").where(F.octet_length("text") >= _Q)
+    named = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''")
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = size // _BLOCK_BYTES + 1
     found = spark.createDataFrame([], _MATCHES)
@@ -145,7 +159,11 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, percent: int =
 
 def _scan(items: list[tuple[int, str]], percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = Items(items, percent)
+        by_size = defaultdict(list)
+        for item_id, text in items:
+            if plain := text.encode().translate(_PLAIN).strip():
+                by_size[gram_size(len(plain), percent)].append((item_id, plain))
+        indexes = [Items(own, percent, size) for size, own in by_size.items()]
         for batch in batches:
             texts = [(t or b"").translate(_PLAIN) for t in batch["text"].cast(pa.binary()).to_pylist()]
             ids, keys, first, rows = batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), 0, []
@@ -153,7 +171,7 @@ def _scan(items: list[tuple[int, str]], percent: int):
                 last, size = first, 0
                 while last < len(texts) and (last == first or size + len(texts[last]) <= _PART_BYTES):
                     size, last = size + len(texts[last]), last + 1
-                rows += [(ids[first + doc], *rest, keys[first + doc]) for doc, *rest in index.matches(texts[first:last])]
+                rows += [(ids[first + doc], *rest, keys[first + doc]) for index in indexes for doc, *rest in index.matches(texts[first:last])]
                 first = last
             columns = zip(*rows) if rows else [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],

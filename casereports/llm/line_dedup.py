@@ -161,26 +161,34 @@ def line_keep_bitmaps(documents: DataFrame, min_documents: int = 10, keep_first:
     return grouped.mapInArrow(_bitmaps(keep_first), "doc_id long, text_key long, n_dropped long, keep_bitmap binary")
 
 
-def _kept_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = batch["text"].cast(pa.binary()).to_pylist()
-        lengths = []
-        for i, bitmap in enumerate(batch["keep_bitmap"].to_pylist()):
-            lengths.append((texts[i] or b"").count(b"\n") + 1)
-            if bitmap is not None:
-                gone = np.flatnonzero(np.unpackbits(np.frombuffer(zlib.decompress(bitmap), np.uint8)) == 0)
-                gone = set(gone.tolist())
-                texts[i] = b"\n".join(line for at, line in enumerate(texts[i].split(b"\n")) if at not in gone)
-        yield pa.RecordBatch.from_arrays(
-            [batch["rest"], pa.array(texts, pa.binary()), pa.array(lengths, pa.int64()), batch["n_dropped"]],
-            names=["rest", "kept_text", "n_lines", "n_dropped"])
+def _kept_text(least_share: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text or b"" for text in batch["text"].cast(pa.binary()).to_pylist()]
+            lengths, dropped = [text.count(b"\n") + 1 for text in texts], batch["n_dropped"].to_pylist()
+            for i, bitmap in enumerate(batch["keep_bitmap"].to_pylist()):
+                if bitmap is not None:
+                    gone = np.flatnonzero(np.unpackbits(np.frombuffer(zlib.decompress(bitmap), np.uint8)) == 0)
+                    gone = set(gone.tolist())
+                    kept = b"\n".join(line for at, line in enumerate(texts[i].split(b"\n")) if at not in gone)
+                    if kept.strip() and len(kept) < least_share * len(texts[i]):
+                        dropped[i] = 0
+                    else:
+                        texts[i] = kept
+            yield pa.RecordBatch.from_arrays(
+                [batch["rest"], pa.array(texts, pa.binary()), pa.array(lengths, pa.int64()), pa.array(dropped, pa.int64())],
+                names=["rest", "kept_text", "n_lines", "n_dropped"])
+
+    return run
 
 
-def drop_lines(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
+def drop_lines(documents: DataFrame, bitmaps: DataFrame, least_share: float = 0.0) -> DataFrame:
     """Every document without the lines that ``bitmaps`` drops.
 
     Returns ``rest``, a struct of the columns other than the text, so that no
-    name can clash, ``kept_text``, ``n_lines`` before dropping and ``n_dropped``.
+    name can clash, ``kept_text``, ``n_lines`` before dropping and ``n_dropped``. A
+    null text counts as an empty one. A document that would keep something, but less
+    than ``least_share`` of its text, loses nothing: what is left would be a fragment.
     """
     rest = F.struct(*[documents[c] for c in documents.columns if c != "text"]).alias("rest")
     rows = documents.select(rest, "text", F.xxhash64("text").alias("text_key"))
@@ -190,7 +198,7 @@ def drop_lines(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
                                                    "keep_bitmap")
     schema = T.StructType([joined.schema["rest"], T.StructField("kept_text", T.BinaryType()),
                            T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
-    return joined.mapInArrow(_kept_text, schema).withColumn("kept_text", F.col("kept_text").cast("string"))
+    return joined.mapInArrow(_kept_text(least_share), schema).withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
