@@ -46,9 +46,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def without_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them hold, each of which stays in one document.
 
-    So one of many copies of a text stays whole. Documents that have nothing left are left out.
+    So one of many copies of a text stays whole. Documents that have nothing left are
+    left out. Those of which less than half would be left stay whole: they are near
+    copies of others, and the next stage keeps one of each group.
     """
-    kept = drop_lines(docs, line_keep_bitmaps(docs, keep_first=True, keep_repeats=True))
+    kept = drop_lines(docs, line_keep_bitmaps(docs, keep_first=True, keep_repeats=True), least_share=0.5)
     return _documents(docs, kept.where((F.col("n_dropped") == 0) | F.col("kept_text").rlike(r"[^ \t-\r]")), "kept_text")
 
 
