@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casereports.operators import grounding, metrics, prepare
+from casereports.functions.cells import parse_report_date
+from casereports.operators import alerts, grounding, metrics, prepare
+from casereports.operators.surveillance import ALERT_DAYS
+from casereports.operators.trends import utc_date
 from casereports.schema import ICSR_ROWS_SCHEMA
 from casereports.sources import ingest
 from casereports.sources.tables import Tables, table_path
-from casereports.storage import new_run_dir, read_or_none
+from casereports.storage import new_run_dir, new_version, read_or_none, release, write_table
 from casereports.streaming import jobs
 
 
@@ -133,3 +136,49 @@ def streaming_grounding_monitor(spark: SparkSession, tables_dir: str, out_dir: s
     out_dir = out_dir or new_run_dir(spark, "streaming_grounding_monitor")
     drafts = jobs.read_drafts_stream(spark, table_path(tables_dir, "section_drafts"))
     return _merged(spark, out_dir, "windows", jobs.grounding_monitor(drafts), ["report_id", "window_start"])
+
+
+def _release_table(spark: SparkSession, path: str, table: DataFrame) -> DataFrame:
+    """Write a new version of the table at ``path``, let readers see it and return it."""
+    version = new_version()
+    written = write_table(table, f"{path}/{version}")
+    release(spark, path, version)
+    return written
+
+
+def _drafts_log(spark: SparkSession, tables_dir: str, out_dir: str, columns: list) -> DataFrame:
+    """The log of drafts with the given columns, as far as it has streamed in."""
+    drafts = jobs.read_drafts_stream(spark, table_path(tables_dir, "section_drafts")).select(*columns)
+    path = _changes(spark, out_dir, "drafts", drafts)
+    written = read_or_none(spark, path, drafts.schema)
+    return spark.createDataFrame([], drafts.schema) if written is None else written
+
+
+def generation_outages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The outages table, renewed from all drafts logged so far; late drafts can join two outages."""
+    out_dir = out_dir or new_run_dir(spark, "generation_outages")
+    log = _drafts_log(spark, tables_dir, out_dir, ["draft_id", "model_name", "run_id", "generated_at", F.col("error").isNotNull().alias("failed")])
+    return _release_table(spark, f"{out_dir}/outages", alerts.generation_outages(log))
+
+
+def unreported_serious_cases(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The alerts table: serious cases past their deadline without a section drafted in time.
+
+    The clock is the latest time seen in either stream, so an alert is raised without
+    another row of its case. Late rows and drafts count by their own times and can
+    withdraw one.
+    """
+    out_dir = out_dir or new_run_dir(spark, "unreported_serious_cases")
+    _ingest(spark, tables_dir, out_dir)
+    serious = prepare.prepare_case_rows(jobs.rows_table_stream(spark, out_dir)).where("is_serious").groupBy(*prepare.CASE_KEY).agg(
+        F.date_add(F.min(parse_report_date(F.col("receiptdate"))), ALERT_DAYS).alias("due_date"), F.min("loaded_at").alias("first_loaded_at"))
+    cases = _merged(spark, out_dir, "serious_cases", serious, prepare.CASE_KEY)
+    log = _drafts_log(spark, tables_dir, out_dir, ["draft_id", "dataset_id", "report_id", "section_id", "generated_at", "error",
+                                                  F.substring("generated_text", 1, 1).alias("generated_text")])
+    times = log.select(F.col("generated_at").alias("time"))
+    for part in ("rows", "quarantine"):
+        rows = read_or_none(spark, f"{out_dir}/{part}", "loaded_at timestamp")
+        times = times if rows is None else times.union(rows.select("loaded_at"))
+    covering = alerts.covering_drafts(log, Tables(spark, tables_dir).report_sections).where("covers")
+    today = times.agg(F.max("time").alias("time")).select(utc_date("time").alias("date"))
+    return _release_table(spark, f"{out_dir}/alerts", alerts.unreported_serious_cases(cases, covering, today))
