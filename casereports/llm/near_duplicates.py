@@ -31,7 +31,7 @@ from casereports.storage import new_run_dir
 
 _BANDS, _ROWS = 24, 4  # two sets of similarity 0.8 share no band once in 300,000 times
 _PLACES = _BANDS * _ROWS
-_BLOCK_SHINGLES = 1 << 20  # searched together in one task, times two
+_BLOCK_SHINGLES = 1 << 18  # searched together in one task, times two
 _MEMBER = ["doc_id", "text_key", "home", "block", "blocks"]
 
 
