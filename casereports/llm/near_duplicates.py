@@ -10,8 +10,9 @@ share of equal places estimates the similarity of two sets closely.
 Classes that agree in a band of places become neighbours. Neighbourhoods are then
 searched on the full sets: starting at one document, its links among those not
 yet reached are confirmed, then theirs, and so on. No list of pairs is made. A
-neighbourhood too large for one task is cut into blocks and every two blocks are
-searched together.
+neighbourhood too large for one task is cut into blocks, and its first document is
+sent to each of them. Most documents of a large group are linked with that one;
+only the rest are compared with the other blocks.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casereports.llm.words import WordKeys, mix, shingle_set
@@ -32,7 +33,8 @@ from casereports.storage import new_run_dir
 _BANDS, _ROWS = 24, 4  # two sets of similarity 0.8 share no band once in 300,000 times
 _PLACES = _BANDS * _ROWS
 _BLOCK_SHINGLES = 1 << 20  # searched together in one task, times two
-_MEMBER = ["doc_id", "text_key", "home", "block", "blocks"]
+_MEMBER = ["doc_id", "text_key", "home", "places"]
+_PLACE = "struct<rest:int,block:int>"
 
 
 def similarity_sketches(sets: list[np.ndarray], places: int = _PLACES) -> np.ndarray:
@@ -127,19 +129,18 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     by_shingle = np.argsort(shingle, kind="stable")
     member, ordered, kinds = np.repeat(np.arange(n), sizes)[by_shingle], shingle[by_shingle], int(shingle.max()) + 1
     open_, group = np.ones(n, bool), np.arange(n)
-    holders, reached = _Holders(ordered, member, kinds, open_), 0
+    holders, left, held = _Holders(ordered, member, kinds, open_), n, n
     for first in range(n):
         if not open_[first]:
             continue
-        open_[first], waiting = False, [first]
-        while waiting:
+        open_[first], waiting, left = False, [first], left - 1
+        while waiting and left:
             x = waiting.pop()
-            reached += 1
-            if reached > n // 2 and reached > 16:
-                holders, reached, n = _Holders(ordered, member, kinds, open_), 0, int(open_.sum())
+            if 2 * left < held:
+                holders, held = _Holders(ordered, member, kinds, open_), left
             shared = holders.shared(shingle[offsets[x] : offsets[x + 1]], len(sets))
             found = np.flatnonzero(open_ & (shared > 0) & (100 * shared >= percent * (sizes[x] + sizes - shared)))
-            open_[found], group[found] = False, first
+            open_[found], group[found], left = False, first, left - len(found)
             waiting.extend(found.tolist())
     return group
 
@@ -154,6 +155,46 @@ def _search(percent: int):
     return run
 
 
+def _part(node: str, parts: Column) -> Column:
+    return F.pmod(F.xxhash64(node), parts).cast("int")
+
+
+def _upto(parts: str) -> Column:
+    return F.sequence(F.lit(0), F.col(parts) - 1)
+
+
+def _places(rest: Column, blocks: Column) -> Column:
+    return F.transform(blocks, lambda block: F.struct(rest.cast("int").alias("rest"), block.cast("int").alias("block")))
+
+
+def _links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Each member with the first one it is connected with, in each of the ``places`` where it is searched."""
+    rows = texts.join(members.select(*_MEMBER), ["doc_id", "text_key"]).select(*_MEMBER, "text")
+    sets = rows.mapInArrow(_with_sets(size), f"doc_id long, text_key long, home long, places array<{_PLACE}>, shingles binary")
+    placed = sets.select("doc_id", "text_key", "home", F.explode("places").alias("place"), "shingles")
+    return placed.groupBy("home", "place").applyInArrow(_search(percent), "a_id long, a_key long, b_id long, b_key long")
+
+
+def _rest_and_blocks(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Places in which members not connected with the first of their neighbourhood meet all its blocks.
+
+    The rest of a neighbourhood is cut into parts of a block's size. A member that is
+    connected with the first one is sent once for each such part, mostly one, and
+    not at all if there is no rest.
+    """
+    node = F.struct("doc_id", "text_key")
+    to_first = links.select(F.col("a_id").alias("doc_id"), F.col("a_key").alias("text_key"),
+                            F.struct(F.col("b_id").alias("doc_id"), F.col("b_key").alias("text_key")).alias("hood")).distinct()
+    settled = members.join(to_first.withColumn("is_rest", F.lit(False)), ["doc_id", "text_key", "hood"], "left").withColumn(
+        "is_rest", F.coalesce("is_rest", F.lit(True)))
+    parts = settled.where("is_rest").groupBy("hood").agg(
+        (F.floor(F.sum("n_shingles") / _BLOCK_SHINGLES).cast("int") + 1).alias("parts"))
+    own_block = F.transform(_upto("parts"), lambda part: F.struct(part.alias("rest"), F.col("block").alias("block")))
+    all_blocks = _places(_part("node", F.col("parts")), _upto("blocks"))
+    return settled.join(parts, "hood").withColumn("node", node).withColumn(
+        "places", F.when(F.col("is_rest"), F.array_union(own_block, all_blocks)).otherwise(own_block))
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``kept`` for each row.
 
@@ -185,19 +226,21 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
 
     sized = classes.select(F.col("first").alias("node"), "n_shingles").join(hoods, "node")
     weights = sized.groupBy("hood").agg(F.sum("n_shingles").alias("weight"))
-    total = weights.agg(F.sum("weight")).first()[0] or 0
+    total, largest = weights.agg(F.sum("weight"), F.max("weight")).first()
     # Small neighbourhoods share a task; a large one has blocks of its own.
-    shared_homes = total // _BLOCK_SHINGLES + 1
+    shared_homes = (total or 0) // _BLOCK_SHINGLES + 1
     blocks = F.floor(F.col("weight") / _BLOCK_SHINGLES).cast("int") + 1
-    members = (hoods.join(weights.select("hood", blocks.alias("blocks")), "hood").select(
-        "node.doc_id", "node.text_key", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"),
-        F.when(F.col("blocks") > 1, F.xxhash64("hood")).otherwise(-1 - F.pmod(F.xxhash64("hood"), F.lit(shared_homes))).alias("home")))
-    texts = own.join(members, ["doc_id", "text_key"]).select(*_MEMBER, "text")
-    sets = texts.mapInArrow(_with_sets(shingle_words), "doc_id long, text_key long, home long, block int, blocks int, shingles binary")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    paired = sets.select("doc_id", "text_key", "home", "block", other, "shingles").select(
-        "doc_id", "text_key", "home", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "shingles")
-    links = paired.groupBy("home", "i", "j").applyInArrow(_search(percent), "a_id long, a_key long, b_id long, b_key long")
+    members = sized.join(weights.select("hood", blocks.alias("blocks")), "hood").select(
+        "node.doc_id", "node.text_key", "hood", "n_shingles", "blocks", _part("node", F.col("blocks")).alias("block"),
+        F.when(F.col("blocks") > 1, F.xxhash64("hood")).otherwise(-1 - F.pmod(F.xxhash64("hood"), F.lit(shared_homes))).alias("home"))
+    is_first = F.struct("doc_id", "text_key") == F.col("hood")
+    once = members.withColumn("places", F.when(is_first, _places(F.lit(0), _upto("blocks"))).otherwise(
+        _places(F.lit(0), F.array("block"))))
+    _links(own, once, shingle_words, percent).write.parquet(f"{run}/found/turn=1")
+    if (largest or 0) >= _BLOCK_SHINGLES:
+        again = _rest_and_blocks(members.where("blocks > 1"), spark.read.parquet(f"{run}/found/turn=1"))
+        _links(own, again, shingle_words, percent).write.parquet(f"{run}/found/turn=2")
+    links = spark.read.parquet(f"{run}/found")
     end = lambda side: F.struct(F.col(f"{side}_id").alias("doc_id"), F.col(f"{side}_key").alias("text_key")).alias(side)
     found = connected_components(spark, links.select(end("a"), end("b")), f"{run}/links")
 
