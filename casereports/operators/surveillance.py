@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casereports.functions.cells import parse_report_date, strip_outer_space
@@ -17,22 +17,26 @@ ALERT_DAYS = 15
 def cumulative_reaction_tabulation(datasets: DataFrame, prepared: DataFrame) -> DataFrame:
     """Reactions of each product for the interval and since its first dataset, by seriousness.
 
-    Rows are counted per dataset and term first, so what is joined with the later
-    datasets of a product grows with the distinct terms and not with the rows.
+    A term is listed from the first dataset of the product that has it on. Its
+    cumulative counts are running sums over the datasets in the order of their
+    period's end; datasets that end on the same day share them.
     """
     counts = prepared.where(F.col(REACTION).isNotNull()).groupBy("dataset_id", F.col(REACTION).alias("reaction")).agg(
         F.count_if("is_serious").alias("serious"), F.count_if(~F.col("is_serious")).alias("non_serious"))
-    own = datasets.select("dataset_id", "product_name", "period_end")
-    earlier = own.select(F.col("dataset_id").alias("part_id"), "product_name", F.col("period_end").alias("part_end"))
-    history = own.join(earlier, "product_name").where("part_end <= period_end")
-    rows = history.join(counts.withColumnRenamed("dataset_id", "part_id"), "part_id")
-
-    def total(column: str, interval: bool) -> Column:
-        n = F.when(F.col("part_id") == F.col("dataset_id"), F.col(column)).otherwise(0) if interval else F.col(column)
-        return F.sum(n).cast("bigint").alias(f"{column}_{'interval' if interval else 'cumulative'}")
-
-    return rows.groupBy("dataset_id", "reaction", "product_name", "period_end").agg(
-        total("serious", True), total("non_serious", True), total("serious", False), total("non_serious", False))
+    own = datasets.select("dataset_id", "product_name", "period_end").where("period_end IS NOT NULL")
+    since = counts.join(own, "dataset_id").groupBy("product_name", "reaction").agg(F.min("period_end").alias("since"))
+    listed = own.join(since, "product_name").where("since <= period_end").join(counts, ["dataset_id", "reaction"], "left")
+    so_far = Window.partitionBy("product_name", "reaction").orderBy("period_end").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+
+    def total(column: str, cumulative: bool) -> Column:
+        n = F.coalesce(column, F.lit(0))
+        return (F.sum(n).over(so_far) if cumulative else n).cast("bigint").alias(
+            f"{column}_{'cumulative' if cumulative else 'interval'}")
+
+    return listed.select(
+        "dataset_id", "reaction", "product_name", "period_end",
+        total("serious", False), total("non_serious", False), total("serious", True), total("non_serious", True))
 
 
 def disproportionality_signals(datasets: DataFrame, prepared: DataFrame, path: str) -> DataFrame:
