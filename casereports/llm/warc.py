@@ -102,6 +102,11 @@ def _unpacked(data: memoryview, at: int) -> tuple[bytes, int]:
     return b"".join(out), place - len(unpacker.unused_data)
 
 
+def _number(field: str) -> int | None:
+    """A length as written in a header; None if it is damaged, such as one of thousands of digits."""
+    return int(field) if field.isascii() and field.isdigit() and len(field) <= 18 else None
+
+
 def _record(data: bytes | memoryview, at: int) -> tuple[dict, int]:
     """The record at ``at`` and where it ends. Raises Damaged if any check fails."""
     if bytes(data[at : at + len(_VERSION)]) != _VERSION:
@@ -114,11 +119,11 @@ def _record(data: bytes | memoryview, at: int) -> tuple[dict, int]:
     head = head[: head.index(b"\r\n\r\n")]
     fields = dict(line.partition(":")[::2] for line in head.decode("utf-8", "replace").split("\r\n")[1:])
     fields = {k.strip().lower(): v.strip() for k, v in fields.items()}
-    length = fields.get("content-length", "")
-    if not (length.isascii() and length.isdigit()):
+    length = _number(fields.get("content-length", ""))
+    if length is None:
         raise Damaged("no length")
     begin = at + len(head) + 4
-    end = begin + int(length)
+    end = begin + length
     if bytes(data[end : end + 4]) != b"\r\n\r\n":
         raise Damaged("wrong length")
     payload = bytes(data[begin:end])
@@ -127,10 +132,10 @@ def _record(data: bytes | memoryview, at: int) -> tuple[dict, int]:
     kind, digest = fields.get("warc-type"), fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
     if kind != "revisit" and digest and digest != payload_digest(payload):
         raise Damaged("wrong digest")
-    size = int(fields["payload-length"]) if kind == "revisit" and fields.get("payload-length", "").isdigit() else len(payload)
+    size = _number(fields.get("payload-length", "")) if kind == "revisit" else None
     bare = lambda name: fields[name].strip("<>") if name in fields else None
     return {"record_type": kind, "record_id": bare("warc-record-id"), "target_uri": fields.get("warc-target-uri"),
-            "refers_to": bare("warc-refers-to"), "payload_digest": digest, "payload_bytes": size, "payload": payload}, end + 4
+            "refers_to": bare("warc-refers-to"), "payload_digest": digest, "payload_bytes": len(payload) if size is None else size, "payload": payload}, end + 4
 
 
 def records_of(data: bytes | memoryview) -> Iterator[dict]:
