@@ -35,6 +35,7 @@ _HEX = "0123456789abcdef"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 _BINS = 50
+_BLOCK = 128
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -42,6 +43,37 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def _blocks(values: Column) -> Column:
+    """An array cut into short ones, so that work on each block stays small in texts with very many matches."""
+    return _let(values, lambda v: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(v), F.lit(1)), F.lit(_BLOCK)), lambda at: F.slice(v, at, F.lit(_BLOCK))))
+
+
+def _running_totals(values: Column) -> Column:
+    """The sum of all integers up to each place, found block by block."""
+    def state(total: Column, sums: Column) -> Column:
+        return F.struct(total.alias("total"), sums.alias("sums"))
+
+    def of_block(total: Column, block: Column) -> Column:
+        return F.aggregate(block, state(total, F.array().cast("array<int>")), lambda done, value: state(
+            done["total"] + value, F.concat(done["sums"], F.array(done["total"] + value))))
+
+    def add(done: Column, block: Column) -> Column:
+        return _let(of_block(done["total"], block), lambda own: state(own["total"], F.concat(done["sums"], F.array(own["sums"]))))
+
+    return F.flatten(F.aggregate(_blocks(values), state(F.lit(0), F.array().cast("array<array<int>>")), add)["sums"])
+
+
+def _overlapping(spans: Column, others: Callable[[Column], Column]) -> Column:
+    """``others`` given a test of whether a span overlaps any of ``spans``, which looks into blocks near it only."""
+    blocks = F.transform(_blocks(spans), lambda block: F.struct(
+        F.array_min(F.transform(block, lambda s: s["start"])).alias("start"),
+        F.array_max(F.transform(block, lambda s: s["end"])).alias("end"), block.alias("spans")))
+    meet = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    return _let(blocks, lambda near: others(lambda span: F.coalesce(F.exists(near, lambda block: F.when(
+        meet(block, span), F.exists(block["spans"], lambda s: meet(s, span))).otherwise(False)), F.lit(False))))
+
+
 def _matches(text: Column, form: tuple[str, int, int]) -> Column:
     """Start, end and string of every match from left to right whose group is long enough.
 
@@ -52,16 +84,13 @@ def _matches(text: Column, form: tuple[str, int, int]) -> Column:
     parts = F.transform(pieces, lambda p: F.struct(
         F.char_length(p).alias("length"), F.regexp_extract(p, pattern, 0).alias("found"),
         F.char_length(F.regexp_extract(p, pattern, group)).alias("size")))
-    span = "array<struct<start:int,end:int,found:string,size:int>>"
 
-    def add(done: Column, part: Column) -> Column:
-        end = done["end"] + part["length"]
-        here = F.struct((end - F.char_length(part["found"])).alias("start"), end.alias("end"), part["found"].alias("found"),
-                        part["size"].alias("size"))
-        return F.struct(end.alias("end"), F.concat(done["spans"], F.array(here)).alias("spans"))
+    def spans(parts: Column) -> Column:
+        ends = _running_totals(F.transform(parts, lambda p: p["length"]))
+        return F.zip_with(parts, ends, lambda p, end: F.struct(
+            (end - F.char_length(p["found"])).alias("start"), end.alias("end"), p["found"].alias("found"), p["size"].alias("size")))
 
-    start = F.struct(F.lit(0).alias("end"), F.array().cast(span).alias("spans"))
-    return F.filter(F.aggregate(parts, start, add)["spans"], lambda s: s["size"] >= least)
+    return F.filter(_let(parts, spans), lambda s: s["size"] >= least)
 
 
 def _upper_tail(z: Column) -> Column:
@@ -188,8 +217,8 @@ def secret_spans(documents: DataFrame, false_share: float = 0.05) -> DataFrame:
 
     least = _least_p(found.select(F.explode("strings").alias("s")).select("s.test.kind", "s.test.p", "s.key"), false_share)
     bound = F.create_map(*[F.lit(x) for pair in (least or {-1: 1.0}).items() for x in pair])
-    random = F.filter("strings", lambda s: (s["test"]["p"] >= F.element_at(bound, s["test"]["kind"])) & ~F.exists(
-        "known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    random = _overlapping(F.col("known"), lambda overlaps: F.filter("strings", lambda s: (
+        s["test"]["p"] >= F.element_at(bound, s["test"]["kind"])) & ~overlaps(s)))
     return found.select("doc_id", "known", _spans(random, len(FORMS)).alias("random"))
 
 
