@@ -68,14 +68,15 @@ def normalize_headers(source_files: DataFrame, icsr_rows: DataFrame) -> DataFram
     )
 
 
-def clean_cells(rows: DataFrame) -> DataFrame:
-    """Turn missing-value markers into nulls in every raw text column."""
+def clean_cells(rows: DataFrame, *more: str) -> DataFrame:
+    """Turn missing-value markers into nulls in every raw text column; ``more`` columns are kept as they are."""
     return rows.select(
         "dataset_id",
         "source_file",
         "row_pos",
         "loaded_at",
         *[null_if_missing_marker(F.col(c)).alias(c) for c in RAW_TEXT_COLUMNS],
+        *more,
     )
 
 
@@ -103,6 +104,23 @@ def ingest_case_reports(source_files: DataFrame, icsr_rows: DataFrame) -> DataFr
     return delivered_rows(source_files, icsr_rows).dropDuplicates(ROW_KEY)
 
 
+def single_copies_by_dataset(rows: DataFrame) -> DataFrame:
+    """One copy of each row, with the rows of a dataset side by side in file order.
+
+    The ranges of one shuffle serve both the removal of copies and a write into
+    one folder per dataset. They are drawn from a sample of the keys, so a dataset
+    with a large share of the rows is dealt over several tasks.
+    """
+    key = ["dataset_id", *ROW_KEY]
+    return rows.repartitionByRange(*key).dropDuplicates(key)
+
+
+def rows_by_dataset(source_files: DataFrame, icsr_rows: DataFrame) -> DataFrame:
+    """The rows of :func:`ingest_case_reports`, arranged for a table with a folder per dataset."""
+    accepted = icsr_rows.join(accepted_files(source_files), "source_file", "left_semi").select(*ROW_COLUMNS)
+    return clean_cells(single_copies_by_dataset(accepted))
+
+
 def quarantined_rows(source_files: DataFrame, icsr_rows: DataFrame) -> DataFrame:
     """Rows of rejected files with their file and the reason for rejection."""
     rejected = (

@@ -75,7 +75,7 @@ def newest_release(spark: SparkSession, path: str) -> str | None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
-                cluster_by: list[str] | None = None) -> DataFrame:
+                cluster_by: list[str] | None = None, arranged: bool = False) -> DataFrame:
     """Write ``df`` as Parquet to a new ``path`` and return the table read back.
 
     With ``partition_by`` the rows are first rebalanced on the partition
@@ -83,9 +83,11 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None,
     rows (a hot dataset) into several tasks and merges small ones, so folders
     get few files and no task carries a skewed load. ``cluster_by`` columns
     are sorted within each task so files are clustered for later reads.
+    ``arranged`` rows already have those of a partition side by side in few tasks
+    and are written without another shuffle.
     """
     writer_df = df
-    if partition_by is not None:
+    if partition_by is not None and not arranged:
         writer_df = df.hint("rebalance", partition_by)
         if cluster_by:
             writer_df = writer_df.sortWithinPartitions(partition_by, *cluster_by)

@@ -14,8 +14,8 @@ executors:
   once or twice: writes are idempotent and nothing is ever deleted.
 
 The ingest stream appends only rows not yet in the rows table, checked with an
-anti-join restricted to the files in the batch, so a re-run batch, a
-re-delivered file and a late file are all handled without unbounded state.
+anti-join restricted to the inbound files that were delivered before, so a re-run
+batch, a re-delivered file and a late file are all handled without unbounded state.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ from casereports.storage import new_version, newest_release, read_or_none, relea
 ROW_KEY = ["source_file", "row_pos"]
 
 
-def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None,
+                bytes_per_batch: int | None = None) -> DataFrame:
     """A Parquet file stream over ``path`` with an explicit schema, oldest files first.
 
     ``path`` is a table stored as one file or as a folder of part files, or a
@@ -46,6 +47,8 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | N
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A file source takes a plain path for a folder; a pattern may also match a single file.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if path[-1].isalnum() else path)
 
@@ -90,6 +93,14 @@ def merge_changes(spark: SparkSession, changes_path: str, schema: T.StructType,
     return spark.read.schema(schema).parquet(f"{table_path}/{version}").select(*columns)
 
 
+def start_batches(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint_dir: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Call ``process`` with every micro-batch and its id; after a stop, the unfinished batch comes again."""
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 # ------------------------------------------------------------------ ingest
 
 
@@ -98,49 +109,55 @@ def start_ingest_stream(rows_stream: DataFrame, source_files: Callable[[], DataF
     """Append accepted, cleaned rows to ``<out_dir>/rows`` exactly once; quarantine the rest.
 
     ``source_files`` is called for each batch, so files registered after the stream
-    started are seen. Both tables are partitioned by dataset.
+    started are seen. Both tables are partitioned by dataset. ``<out_dir>/deliveries``
+    lists the inbound files of every batch and is written before their rows, so only
+    files listed there can have rows in the tables, and only those are looked up.
     """
     spark = rows_stream.sparkSession
-    rows_dir, quarantine_dir = out_dir + "/rows", out_dir + "/quarantine"
-    row_schema = ICSR_ROWS_SCHEMA
-
-    def append_new(batch: DataFrame, target: str, schema) -> None:
-        existing = read_or_none(spark, target, schema)
-        if existing is not None:
-            files = batch.select("dataset_id", "source_file").distinct()
-            seen = existing.join(files, ["dataset_id", "source_file"], "left_semi").select(*ROW_KEY)
-            batch = batch.join(seen, ROW_KEY, "left_anti")
-        # One shuffle on the folder column keeps files per folder few; adaptive
-        # execution splits a dataset holding a large share of the batch.
-        batch = batch.hint("rebalance", "dataset_id").sortWithinPartitions("dataset_id", *ROW_KEY)
+    rows_dir, quarantine_dir, deliveries_dir = out_dir + "/rows", out_dir + "/quarantine", out_dir + "/deliveries"
+    file_key = ["dataset_id", "source_file"]
+
+    def append_new(batch: DataFrame, files: DataFrame, target: str) -> None:
+        existing = read_or_none(spark, target, ICSR_ROWS_SCHEMA)
+        repeated = F.coalesce("delivered_before", F.lit(False))
+        if existing is not None and not files.where("delivered_before").isEmpty():
+            seen = existing.join(F.broadcast(files.where("delivered_before")), file_key, "left_semi").select(*ROW_KEY)
+            batch = batch.where(~repeated).unionByName(batch.where(repeated).join(seen, ROW_KEY, "left_anti"))
+        batch = ingest.single_copies_by_dataset(batch.drop("delivered_before"))
         batch.write.mode("append").partitionBy("dataset_id").parquet(target)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        checks = ingest.file_header_checks(source_files()).select("source_file", "accepted", "duplicate_headers")
+        files = batch.select(*file_key).distinct().join(checks, "source_file", "left")
+        delivered = read_or_none(spark, deliveries_dir, "dataset_id string, source_file string")
+        if delivered is None:
+            files = files.withColumn("delivered_before", F.lit(False))
+        else:
+            before = delivered.distinct().withColumn("delivered_before", F.lit(True))
+            files = files.join(before, file_key, "left").fillna(False, ["delivered_before"])
+        files.persist()
         try:
-            append_batch(batch)
+            files.select(*file_key).write.mode("append").parquet(deliveries_dir)
+            append_batch(batch, files)
         finally:
-            batch.unpersist()
-
-    def append_batch(batch: DataFrame) -> None:
-        checks = ingest.file_header_checks(source_files())
-        tagged = batch.select(*ingest.ROW_COLUMNS).join(
-            checks.select("source_file", "accepted", "duplicate_headers"), "source_file", "left"
-        )
-        accepted = tagged.where(F.coalesce("accepted", F.lit(False))).select(*ingest.ROW_COLUMNS)
-        accepted = ingest.clean_cells(accepted.dropDuplicates(ROW_KEY))
-        rejected = tagged.where(~F.coalesce("accepted", F.lit(False))).select(
+            files.unpersist()
+
+    def append_batch(batch: DataFrame, files: DataFrame) -> None:
+        # A batch is limited in size, so the list of its files is small.
+        tagged = batch.select(*ingest.ROW_COLUMNS).join(F.broadcast(files), file_key, "left")
+        is_accepted = F.coalesce("accepted", F.lit(False))
+        accepted = ingest.clean_cells(tagged.where(is_accepted), "delivered_before")
+        rejected = tagged.where(~is_accepted).select(
             *ingest.ROW_COLUMNS,
+            "delivered_before",
             F.when(F.col("accepted").isNull(), F.lit("unknown file"))
             .otherwise(F.concat(F.lit("colliding headers: "), F.array_join("duplicate_headers", ", ")))
             .alias("reason"),
-        ).dropDuplicates(ROW_KEY)
-        append_new(accepted, rows_dir, row_schema)
-        append_new(rejected, quarantine_dir, T.StructType(row_schema.fields + [T.StructField("reason", T.StringType())]))
+        )
+        append_new(accepted, files, rows_dir)
+        append_new(rejected, files, quarantine_dir)
 
-    writer = rows_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_batches(rows_stream, process, checkpoint_dir, available_now)
 
 
 def read_rows_table(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -18,12 +18,15 @@ from casereports.operators.trends import utc_date
 from casereports.schema import ICSR_ROWS_SCHEMA
 from casereports.sources import ingest
 from casereports.sources.tables import Tables, table_path
-from casereports.storage import new_run_dir, new_version, read_or_none, release, write_table
+from casereports.storage import new_run_dir, new_version, newest_release, read_or_none, release, write_table
 from casereports.streaming import jobs
 
+# Table files are small, and a batch of one keeps few cores busy; this much of them fills a cluster.
+INGEST_BATCH = 2**30  # bytes
+
 
 def _ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    rows = jobs.read_stream(spark, table_path(tables_dir, "icsr_rows"), ICSR_ROWS_SCHEMA, files_per_batch=1)
+    rows = jobs.read_stream(spark, table_path(tables_dir, "icsr_rows"), ICSR_ROWS_SCHEMA, bytes_per_batch=INGEST_BATCH)
     query = jobs.start_ingest_stream(rows, lambda: Tables(spark, tables_dir).source_files, out_dir, out_dir + "/_checkpoints/ingest")
     jobs.run_to_end(query)
 
@@ -115,11 +118,27 @@ def current_facts(spark: SparkSession, columns: DataFrame, facts_path: str) -> D
 
 
 def merge_case_followups(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The cases table kept current by merging each batch, a later follow-up replacing its case."""
+    """The cases table kept current by merging each batch, a later follow-up replacing its case.
+
+    The rule for follow-ups ranks all rows of a case, so the table itself is all the
+    state there is, and merging a batch twice changes nothing.
+    """
     out_dir = out_dir or new_run_dir(spark, "merge_case_followups")
     _ingest(spark, tables_dir, out_dir)
-    versions = jobs.latest_case_versions(jobs.rows_table_stream(spark, out_dir))
-    return _merged(spark, out_dir, "cases", versions, prepare.CASE_KEY)
+    cases_path = f"{out_dir}/cases"
+
+    def merge(rows: DataFrame, batch_id: int) -> None:
+        prepared = prepare.prepare_case_rows(rows)
+        merged = newest_release(spark, cases_path)
+        if merged:
+            prepared = prepared.unionByName(spark.read.schema(prepared.schema).parquet(merged))
+        _release_table(spark, cases_path, prepare.dedup_latest_version(prepared))
+
+    jobs.run_to_end(jobs.start_batches(jobs.rows_table_stream(spark, out_dir), merge, f"{out_dir}/_checkpoints/cases"))
+    empty = spark.createDataFrame([], ICSR_ROWS_SCHEMA).select(*ingest.ROW_COLUMNS)
+    cases = prepare.dedup_latest_version(prepare.prepare_case_rows(empty))
+    merged = newest_release(spark, cases_path)
+    return spark.read.schema(cases.schema).parquet(merged) if merged else cases
 
 
 def upsert_audit_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
