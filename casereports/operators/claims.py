@@ -83,45 +83,30 @@ def member_tokens(doc: Column) -> Column:
     return F.aggregate(tokens, init, step)["out"]
 
 
-def member_numbers(doc: Column) -> Column:
-    """Per top-level member: its decoded key and the numbers its key and value vouch for."""
-    pairs = F.transform(
-        member_tokens(doc), lambda p: F.named_struct(F.lit("k"), p["k"], F.lit("nums"), json_scalar_numbers(p["t"]))
-    )
-    keys = F.filter(F.array_distinct(F.transform(pairs, lambda p: p["k"])), lambda k: k.isNotNull())
-    return F.when(
-        is_valid_json(doc),
-        F.transform(
-            keys,
-            lambda k: F.named_struct(
-                F.lit("key"),
-                decode_json_string(k),
-                F.lit("nums"),
-                F.array_distinct(F.flatten(F.transform(F.filter(pairs, lambda p: p["k"] == k), lambda p: p["nums"]))),
-            ),
-        ),
-    ).otherwise(F.array().cast("array<struct<key:string,nums:array<string>>>"))
+def vouched_numbers(doc: Column) -> Column:
+    """(key token, number) pairs: each number a document vouches for with its top-level member's key."""
+    pairs = F.transform(member_tokens(doc), lambda p: F.transform(
+        json_scalar_numbers(p["t"]), lambda n: F.named_struct(F.lit("k"), p["k"], F.lit("n"), n)))
+    found = F.array_distinct(F.filter(F.flatten(pairs), lambda v: v["k"].isNotNull()))
+    return F.when(is_valid_json(doc), found).otherwise(F.array().cast("array<struct<k:string,n:string>>"))
 
 
 def sentence_trace(drafts: DataFrame) -> DataFrame:
-    """One row per draft, sentence and distinct number, with the evidence keys vouching for it."""
-    d = drafts.select(
-        "draft_id",
-        F.posexplode(sentences(F.col("generated_text"))).alias("pos", "sentence"),
-        member_numbers(F.col("evidence_json")).alias("members"),
-    )
+    """One row per draft, sentence and distinct number, with the evidence keys vouching for it.
+
+    A packet is read once per draft, before its text is cut into sentences.
+    """
+    packets = drafts.select("draft_id", "generated_text", vouched_numbers(F.col("evidence_json")).alias("vouched"))
+    d = packets.select("draft_id", F.posexplode(sentences(F.col("generated_text"))).alias("pos", "sentence"), "vouched")
     per_number = d.select(
         "draft_id",
         (F.col("pos") + 1).cast("int").alias("sentence_ord"),
         "sentence",
         F.explode(F.array_distinct(text_numbers(F.col("sentence")))).alias("number"),
-        "members",
-    )
-    keys = F.array_sort(
-        F.array_distinct(
-            F.transform(F.filter("members", lambda m: F.array_contains(m["nums"], F.col("number"))), lambda m: m["key"])
-        )
+        "vouched",
     )
+    vouching = F.filter("vouched", lambda v: v["n"] == F.col("number"))
+    keys = F.array_sort(F.array_distinct(F.transform(vouching, lambda v: decode_json_string(v["k"]))))
     return per_number.select("draft_id", "sentence_ord", "number", "sentence", keys.alias("supporting_keys"))
 
 
