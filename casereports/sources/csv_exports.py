@@ -47,7 +47,7 @@ def read_csv_exports(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv_exports(rows: DataFrame, path: str, partition_by: str = "dataset_id") -> str:
-    """Write rows as CSV exports (one folder per dataset) that :func:`read_csv_exports` reads back."""
+    """Write rows as compressed CSV exports (one folder per dataset) that :func:`read_csv_exports` reads back."""
     out = rows.select(
         *[F.col(c) for c in ingest.ROW_COLUMNS if c != partition_by], F.col(partition_by)
     )
@@ -55,6 +55,7 @@ def write_csv_exports(rows: DataFrame, path: str, partition_by: str = "dataset_i
         out.write.mode("errorifexists")
         .options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "mode")})
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        .option("compression", "gzip")
         .partitionBy(partition_by)
         .csv(path)
     )
