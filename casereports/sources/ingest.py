@@ -10,7 +10,7 @@ with missing-value markers turned into nulls and re-delivered rows kept once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casereports.functions.cells import normalize_header, null_if_missing_marker
@@ -104,6 +104,16 @@ def ingest_case_reports(source_files: DataFrame, icsr_rows: DataFrame) -> DataFr
     return delivered_rows(source_files, icsr_rows).dropDuplicates(ROW_KEY)
 
 
+def _one_of_each(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row of those equal in ``key``.
+
+    Rows are ranked within sorted groups, which leaves their many text columns
+    alone; an aggregation would copy every one of them for every row.
+    """
+    copies = Window.partitionBy(*key).orderBy(key[-1])
+    return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+
+
 def single_copies_by_dataset(rows: DataFrame) -> DataFrame:
     """One copy of each row, with the rows of a dataset side by side in file order.
 
@@ -112,7 +122,7 @@ def single_copies_by_dataset(rows: DataFrame) -> DataFrame:
     with a large share of the rows is dealt over several tasks.
     """
     key = ["dataset_id", *ROW_KEY]
-    return rows.repartitionByRange(*key).dropDuplicates(key)
+    return _one_of_each(rows.repartitionByRange(*key), key)
 
 
 def rows_by_dataset(source_files: DataFrame, icsr_rows: DataFrame) -> DataFrame:

@@ -15,6 +15,13 @@ def test_one_shuffle_removes_copies_and_arranges_datasets(spark, tmp_path):
     assert sorted(map(str, rows.collect())) == sorted(map(str, expected.collect()))
 
 
+def test_copies_are_removed_without_aggregating_their_columns(spark, tmp_path):
+    rows = Tables(spark, edge_folder(spark, tmp_path / "tables")).icsr_rows
+    once = ingest.single_copies_by_dataset(rows)
+    assert "Aggregate" not in once._jdf.queryExecution().executedPlan().toString()
+    assert once.count() == rows.select("dataset_id", *ingest.ROW_KEY).distinct().count()
+
+
 def test_csv_exports_are_compressed(spark, tmp_path):
     t = Tables(spark, edge_folder(spark, tmp_path / "tables"))
     path = csv_exports.write_csv_exports(t.icsr_rows, str(tmp_path / "exports"))
