@@ -125,6 +125,17 @@ def single_copies_by_dataset(rows: DataFrame) -> DataFrame:
     return _one_of_each(rows.repartitionByRange(*key), key)
 
 
+def single_copies_by_part(rows: DataFrame) -> DataFrame:
+    """One copy of each row, with the rows of a dataset side by side in ``n_parts`` tasks at most.
+
+    For rows whose datasets were counted before. Unlike ranges, parts need no
+    sample of the rows, which would read all of them once more.
+    """
+    part = F.pmod(F.xxhash64(*ROW_KEY), F.coalesce("n_parts", F.lit(1)))
+    dealt = rows.withColumn("_part", part).drop("n_parts").repartition("dataset_id", "_part")
+    return _one_of_each(dealt, ["dataset_id", "_part", *ROW_KEY]).drop("_part")
+
+
 def rows_by_dataset(source_files: DataFrame, icsr_rows: DataFrame) -> DataFrame:
     """The rows of :func:`ingest_case_reports`, arranged for a table with a folder per dataset."""
     accepted = icsr_rows.join(accepted_files(source_files), "source_file", "left_semi").select(*ROW_COLUMNS)

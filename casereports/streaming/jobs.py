@@ -35,6 +35,7 @@ from casereports.sources import ingest
 from casereports.storage import new_version, newest_release, read_or_none, release
 
 ROW_KEY = ["source_file", "row_pos"]
+ROWS_PER_PART = 200_000  # a task sorts and writes this many rows of a dataset at a time
 
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None,
@@ -123,12 +124,14 @@ def start_ingest_stream(rows_stream: DataFrame, source_files: Callable[[], DataF
         if existing is not None and not files.where("delivered_before").isEmpty():
             seen = existing.join(F.broadcast(files.where("delivered_before")), file_key, "left_semi").select(*ROW_KEY)
             batch = batch.where(~repeated).unionByName(batch.where(repeated).join(seen, ROW_KEY, "left_anti"))
-        batch = ingest.single_copies_by_dataset(batch.drop("delivered_before"))
+        batch = ingest.single_copies_by_part(batch.drop("delivered_before"))
         batch.write.mode("append").partitionBy("dataset_id").parquet(target)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         checks = ingest.file_header_checks(source_files()).select("source_file", "accepted", "duplicate_headers")
-        files = batch.select(*file_key).distinct().join(checks, "source_file", "left")
+        files = batch.groupBy(*file_key).agg(F.count("*").alias("n")).join(checks, "source_file", "left")
+        alike = Window.partitionBy("dataset_id", F.coalesce("accepted", F.lit(False)))
+        files = files.withColumn("n_parts", F.ceil(F.sum("n").over(alike) / ROWS_PER_PART)).drop("n")
         delivered = read_or_none(spark, deliveries_dir, "dataset_id string, source_file string")
         if delivered is None:
             files = files.withColumn("delivered_before", F.lit(False))
@@ -146,10 +149,11 @@ def start_ingest_stream(rows_stream: DataFrame, source_files: Callable[[], DataF
         # A batch is limited in size, so the list of its files is small.
         tagged = batch.select(*ingest.ROW_COLUMNS).join(F.broadcast(files), file_key, "left")
         is_accepted = F.coalesce("accepted", F.lit(False))
-        accepted = ingest.clean_cells(tagged.where(is_accepted), "delivered_before")
+        accepted = ingest.clean_cells(tagged.where(is_accepted), "delivered_before", "n_parts")
         rejected = tagged.where(~is_accepted).select(
             *ingest.ROW_COLUMNS,
             "delivered_before",
+            "n_parts",
             F.when(F.col("accepted").isNull(), F.lit("unknown file"))
             .otherwise(F.concat(F.lit("colliding headers: "), F.array_join("duplicate_headers", ", ")))
             .alias("reason"),

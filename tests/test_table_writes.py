@@ -1,5 +1,7 @@
 """How rows are arranged for tables and exports with a folder per dataset."""
 
+from pyspark.sql import functions as F
+
 from casereports.operators import claims
 from casereports.sources import csv_exports, ingest
 from casereports.sources.tables import Tables
@@ -22,6 +24,14 @@ def test_copies_are_removed_without_aggregating_their_columns(spark, tmp_path):
     assert once.count() == rows.select("dataset_id", *ingest.ROW_KEY).distinct().count()
 
 
+def test_counted_rows_are_dealt_without_a_sample(spark, tmp_path):
+    rows = Tables(spark, edge_folder(spark, tmp_path / "tables")).icsr_rows
+    once = ingest.single_copies_by_part(rows.union(rows).withColumn("n_parts", F.lit(3)))
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(") == 1 and "rangepartitioning(" not in plan
+    assert sorted(map(str, once.collect())) == sorted(map(str, ingest.single_copies_by_dataset(rows).collect()))
+
+
 def test_csv_exports_are_compressed(spark, tmp_path):
     t = Tables(spark, edge_folder(spark, tmp_path / "tables"))
     path = csv_exports.write_csv_exports(t.icsr_rows, str(tmp_path / "exports"))
