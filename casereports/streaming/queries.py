@@ -93,8 +93,13 @@ def streaming_evidence_facts(spark: SparkSession, tables_dir: str, out_dir: str
         touched = batch.select("dataset_id").distinct()
         rows = jobs.read_rows_table(spark, out_dir).join(touched, "dataset_id", "left_semi")
         prepared = prepare.prepare_case_rows(rows)
+        cases = prepare.dedup_cases(prepared)
+        # Every metric reads these counts, so they are written once instead of counting the rows for each.
+        counts = f"{out_dir}/counts/{new_version()}"
+        row_counts = write_table(metrics.row_label_counts(prepared), counts + "/rows")
+        case_counts = write_table(metrics.case_label_counts(cases), counts + "/cases")
         facts = metrics.evidence_facts(
-            columns.join(touched, "dataset_id", "left_semi"), prepared, prepare.dedup_cases(prepared)
+            columns.join(touched, "dataset_id", "left_semi"), prepared, cases, row_counts, case_counts
         )
         facts.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(facts_path)
 
