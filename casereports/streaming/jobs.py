@@ -25,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from casereports.functions.cells import parse_report_date, report_version
 from casereports.operators import grounding, metrics, prepare
@@ -176,6 +176,31 @@ def rows_table_stream(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --------------------------------------------------------- changes tables
 
+# State has a row per case or term, which a heap cannot hold for very many cases.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+def _start_with_state(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start the query with its state on local disk, unless the session names another store.
+
+    A query keeps the settings it was started with, so those of the session are put back.
+    """
+    own = [name for name in STATE_STORE if spark.conf.get(name, None) is None]
+    if next(iter(STATE_STORE)) not in own:
+        return writer.start()
+    for name in own:
+        spark.conf.set(name, STATE_STORE[name])
+    try:
+        return writer.start()
+    finally:
+        for name in own:
+            spark.conf.unset(name)
+
 
 def start_changes_stream(changes: DataFrame, out_path: str, checkpoint_dir: str,
                          on_batch: Callable[[DataFrame, int], None] | None = None,
@@ -199,7 +224,7 @@ def start_changes_stream(changes: DataFrame, out_path: str, checkpoint_dir: str,
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start_with_state(writer, changes.sparkSession)
 
 
 def _file_order_key() -> Column:
