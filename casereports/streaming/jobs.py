@@ -32,7 +32,7 @@ from casereports.operators import grounding, metrics, prepare
 from casereports.operators.prepare import CASE_KEY
 from casereports.schema import ICSR_ROWS_SCHEMA, SECTION_DRAFTS_SCHEMA
 from casereports.sources import ingest
-from casereports.storage import new_version, newest_release, read_or_none, release
+from casereports.storage import new_version, newest_release, read_or_none, release, write_table
 
 ROW_KEY = ["source_file", "row_pos"]
 ROWS_PER_PART = 200_000  # a task sorts and writes this many rows of a dataset at a time
@@ -105,10 +105,20 @@ def start_batches(stream: DataFrame, process: Callable[[DataFrame, int], None],
 # ------------------------------------------------------------------ ingest
 
 
+def _path_of_url(url: Column) -> Column:
+    """The path to read for a file that Spark names by its URL; a path is a pattern, so special characters are escaped."""
+    name = F.url_decode(F.regexp_replace(url, r"\+", "%2B"))
+    return F.regexp_replace(name, r"([\\\[\]{}*?])", r"\\$1")
+
+
 def start_ingest_stream(rows_stream: DataFrame, source_files: Callable[[], DataFrame], out_dir: str,
                         checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Append accepted, cleaned rows to ``<out_dir>/rows`` exactly once; quarantine the rest.
 
+    ``rows_stream`` is a stream of Parquet files. It only counts the rows of each inbound
+    file and names the Parquet files of a batch, which are then read with the columns each
+    step needs; a batch taken from the stream itself would be decoded whole every time.
+
     ``source_files`` is called for each batch, so files registered after the stream
     started are seen. Both tables are partitioned by dataset. ``<out_dir>/deliveries``
     lists the inbound files of every batch and is written before their rows, so only
@@ -128,8 +138,13 @@ def start_ingest_stream(rows_stream: DataFrame, source_files: Callable[[], DataF
         batch.write.mode("append").partitionBy("dataset_id").parquet(target)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch_dir = f"{out_dir}/batches/{new_version()}"
+        counts = write_table(batch.groupBy(*file_key, "url").agg(F.count("*").alias("n")), batch_dir + "/counts")
+        paths = [row[0] for row in counts.select("url").distinct().select(_path_of_url(F.col("url"))).collect()]
+        if not paths:
+            return
         checks = ingest.file_header_checks(source_files()).select("source_file", "accepted", "duplicate_headers")
-        files = batch.groupBy(*file_key).agg(F.count("*").alias("n")).join(checks, "source_file", "left")
+        files = counts.groupBy(*file_key).agg(F.sum("n").alias("n")).join(checks, "source_file", "left")
         alike = Window.partitionBy("dataset_id", F.coalesce("accepted", F.lit(False)))
         files = files.withColumn("n_parts", F.ceil(F.sum("n").over(alike) / ROWS_PER_PART)).drop("n")
         delivered = read_or_none(spark, deliveries_dir, "dataset_id string, source_file string")
@@ -138,12 +153,9 @@ def start_ingest_stream(rows_stream: DataFrame, source_files: Callable[[], DataF
         else:
             before = delivered.distinct().withColumn("delivered_before", F.lit(True))
             files = files.join(before, file_key, "left").fillna(False, ["delivered_before"])
-        files.persist()
-        try:
-            files.select(*file_key).write.mode("append").parquet(deliveries_dir)
-            append_batch(batch, files)
-        finally:
-            files.unpersist()
+        files = write_table(files, batch_dir + "/files")
+        files.select(*file_key).write.mode("append").parquet(deliveries_dir)
+        append_batch(spark.read.schema(ICSR_ROWS_SCHEMA).parquet(*paths), files)
 
     def append_batch(batch: DataFrame, files: DataFrame) -> None:
         # A batch is limited in size, so the list of its files is small.
@@ -161,7 +173,7 @@ def start_ingest_stream(rows_stream: DataFrame, source_files: Callable[[], DataF
         append_new(accepted, files, rows_dir)
         append_new(rejected, files, quarantine_dir)
 
-    return start_batches(rows_stream, process, checkpoint_dir, available_now)
+    return start_batches(rows_stream.select(*file_key, F.col("_metadata.file_path").alias("url")), process, checkpoint_dir, available_now)
 
 
 def read_rows_table(spark: SparkSession, out_dir: str) -> DataFrame:

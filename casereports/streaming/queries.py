@@ -185,6 +185,26 @@ def generation_outages(spark: SparkSession, tables_dir: str, out_dir: str | None
     return _release_table(spark, f"{out_dir}/outages", alerts.generation_outages(log))
 
 
+def _serious_cases(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each case with a serious row among those ingested, with its deadline and first loading.
+
+    Every batch appends the minima of its own cases. The least of them is the same
+    however often a batch is run, so the stream itself keeps no state of cases.
+    """
+    path = f"{out_dir}/serious_cases"
+    rows = prepare.prepare_case_rows(jobs.rows_table_stream(spark, out_dir)).where("is_serious").select(
+        *prepare.CASE_KEY, F.date_add(parse_report_date(F.col("receiptdate")), ALERT_DAYS).alias("due_date"),
+        F.col("loaded_at").alias("first_loaded_at"))
+
+    def least(part: DataFrame) -> DataFrame:
+        return part.groupBy(*prepare.CASE_KEY).agg(*[F.min(c).alias(c) for c in ("due_date", "first_loaded_at")])
+
+    jobs.run_to_end(jobs.start_batches(rows, lambda batch, _: least(batch).write.mode("append").parquet(path),
+                                       f"{out_dir}/_checkpoints/serious_cases"))
+    written = read_or_none(spark, path, rows.schema)
+    return spark.createDataFrame([], rows.schema) if written is None else least(written)
+
+
 def unreported_serious_cases(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The alerts table: serious cases past their deadline without a section drafted in time.
 
@@ -194,9 +214,7 @@ def unreported_serious_cases(spark: SparkSession, tables_dir: str, out_dir: str
     """
     out_dir = out_dir or new_run_dir(spark, "unreported_serious_cases")
     _ingest(spark, tables_dir, out_dir)
-    serious = prepare.prepare_case_rows(jobs.rows_table_stream(spark, out_dir)).where("is_serious").groupBy(*prepare.CASE_KEY).agg(
-        F.date_add(F.min(parse_report_date(F.col("receiptdate"))), ALERT_DAYS).alias("due_date"), F.min("loaded_at").alias("first_loaded_at"))
-    cases = _merged(spark, out_dir, "serious_cases", serious, prepare.CASE_KEY)
+    cases = _serious_cases(spark, out_dir)
     log = _drafts_log(spark, tables_dir, out_dir, ["draft_id", "dataset_id", "report_id", "section_id", "generated_at", "error",
                                                   F.substring("generated_text", 1, 1).alias("generated_text")])
     times = log.select(F.col("generated_at").alias("time"))
