@@ -10,7 +10,7 @@ with missing-value markers turned into nulls and re-delivered rows kept once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casereports.functions.cells import normalize_header, null_if_missing_marker
@@ -28,11 +28,12 @@ def file_header_checks(source_files: DataFrame) -> DataFrame:
     array expressions over each file's header list; nothing is shuffled.
     """
     normalized = F.col("normalized_headers")
-    dupes = F.array_sort(
-        F.array_distinct(
-            F.filter(normalized, lambda h: F.size(F.filter(normalized, lambda o: o == h)) > 1)
-        )
-    )
+
+    def repeated(headers: Column) -> Column:
+        return F.array_sort(F.array_distinct(F.filter(headers, lambda h: F.size(F.filter(headers, lambda o: o == h)) > 1)))
+
+    # Taken from an array, the headers are normalised once per file and not for every comparison.
+    dupes = F.transform(F.array(normalized), repeated)[0]
     analysed = F.array(*[F.lit(c) for c in ANALYSED_COLUMNS])
     return (
         source_files.select(

@@ -33,6 +33,15 @@ def test_counted_rows_are_dealt_without_a_sample(spark, tmp_path):
     assert sorted(map(str, once.collect())) == sorted(map(str, ingest.single_copies_by_dataset(rows).collect()))
 
 
+def test_headers_are_normalised_once_per_file(spark):
+    schema = "source_file string, dataset_id string, loaded_at timestamp, headers array<string>"
+    files = spark.read.schema(schema).json(spark.sparkContext.parallelize(
+        ['{"source_file": "a", "headers": ["x", " X", null, null, "y"]}', '{"source_file": "b", "headers": ["x", null, null]}']))
+    assert [r.source_file for r in ingest.accepted_files(files).collect()] == ["b"]
+    assert {r.source_file: r.duplicate_headers for r in ingest.file_header_checks(files).collect()} == {"a": ["x"], "b": []}
+    assert ingest.accepted_files(files)._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+
+
 def test_csv_exports_are_compressed(spark, tmp_path):
     t = Tables(spark, edge_folder(spark, tmp_path / "tables"))
     path = csv_exports.write_csv_exports(t.icsr_rows, str(tmp_path / "exports"))
