@@ -54,7 +54,9 @@ def flag_serious(c: Column) -> Column:
 def parse_age(c: Column) -> Column:
     """The age as a double when the trimmed text is a plain signed decimal, else null."""
     t = strip_outer_space(c)
-    return F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), t.try_cast("double"))
+    decimal = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+    # Most ages have no outer space, and looking for it takes longer than all the rest.
+    return F.when(c.rlike(decimal), c.try_cast("double")).when(t.rlike(decimal), t.try_cast("double"))
 
 
 def age_band(age: Column) -> Column:

@@ -42,8 +42,16 @@ def row_label_counts(prepared: DataFrame) -> DataFrame:
     Columns: dataset_id, part, label, n, n_serious, start_date, end_date.
     Part 'reaction' and 'outcome' rows count non-null labels; the single part
     'rows' row per dataset (label null) carries the row count and the earliest
-    and latest valid receive date.
+    and latest valid receive date. Rows alike in both labels are summed up before
+    they are expanded, so only their combinations are.
     """
+    alike = prepared.groupBy(
+        "dataset_id", "patient_reaction_reactionmeddrapt", "patient_reaction_reactionoutcome").agg(
+        F.count("*").alias("n"),
+        F.count_if("is_serious").alias("n_serious"),
+        F.min("receive_date").alias("start_date"),
+        F.max("receive_date").alias("end_date"),
+    )
     pairs = F.explode(
         F.array(
             F.struct(F.lit("rows").alias("part"), F.lit(None).cast("string").alias("label")),
@@ -52,14 +60,14 @@ def row_label_counts(prepared: DataFrame) -> DataFrame:
         )
     )
     return (
-        prepared.select("dataset_id", "is_serious", "receive_date", pairs.alias("p"))
+        alike.select("dataset_id", "n", "n_serious", "start_date", "end_date", pairs.alias("p"))
         .where((F.col("p.part") == "rows") | F.col("p.label").isNotNull())
         .groupBy("dataset_id", F.col("p.part").alias("part"), F.col("p.label").alias("label"))
         .agg(
-            F.count("*").alias("n"),
-            F.count_if("is_serious").alias("n_serious"),
-            F.min("receive_date").alias("start_date"),
-            F.max("receive_date").alias("end_date"),
+            F.sum("n").alias("n"),
+            F.sum("n_serious").alias("n_serious"),
+            F.min("start_date").alias("start_date"),
+            F.max("end_date").alias("end_date"),
         )
     )
 

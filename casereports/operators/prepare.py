@@ -49,7 +49,8 @@ def _first_per_case(prepared: DataFrame, order) -> DataFrame:
     # row_number() == 1 plans as a per-partition group limit before the shuffle
     # and a final one after it, so even a hot case (such as the null id of a
     # large dataset) sends at most one row per map task across the network.
-    w = Window.partitionBy(*CASE_KEY).orderBy(*order)
+    # Sorting by a number first spares comparing ids that begin alike.
+    w = Window.partitionBy(F.xxhash64(*CASE_KEY), *CASE_KEY).orderBy(*order)
     return (
         prepared.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)

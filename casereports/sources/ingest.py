@@ -100,9 +100,11 @@ def delivered_rows(source_files: DataFrame, icsr_rows: DataFrame) -> DataFrame:
 def ingest_case_reports(source_files: DataFrame, icsr_rows: DataFrame) -> DataFrame:
     """The delivered rows, one copy per (source_file, row_pos).
 
-    The copy removal hashes on the row key, so no key can grow hot.
+    The copy removal hashes on the row key, so no key can grow hot. Rows are sorted
+    by a number first, which compares faster than paths that begin alike.
     """
-    return delivered_rows(source_files, icsr_rows).dropDuplicates(ROW_KEY)
+    dealt = delivered_rows(source_files, icsr_rows).repartition(*ROW_KEY).withColumn("_hash", F.xxhash64(*ROW_KEY))
+    return _one_of_each(dealt, ["_hash", *ROW_KEY]).drop("_hash")
 
 
 def _one_of_each(rows: DataFrame, key: list[str]) -> DataFrame:

@@ -33,6 +33,14 @@ def test_counted_rows_are_dealt_without_a_sample(spark, tmp_path):
     assert sorted(map(str, once.collect())) == sorted(map(str, ingest.single_copies_by_dataset(rows).collect()))
 
 
+def test_facts_are_counted_without_writing_or_aggregating_rows(spark, tmp_path):
+    stages = facts.CaseReportStages(spark, edge_folder(spark, tmp_path / "tables"), materialize=True)
+    stages.run_dir = str(tmp_path / "run")
+    assert "Aggregate" not in stages.prepared._jdf.queryExecution().executedPlan().toString()
+    assert stages.facts.count() > 0
+    assert sorted(p.name for p in (tmp_path / "run").iterdir()) == ["case_counts", "facts", "row_counts"]
+
+
 def test_headers_are_normalised_once_per_file(spark):
     schema = "source_file string, dataset_id string, loaded_at timestamp, headers array<string>"
     files = spark.read.schema(schema).json(spark.sparkContext.parallelize(
