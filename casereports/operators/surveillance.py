@@ -94,47 +94,48 @@ def expedited_case_deadlines(prepared: DataFrame, days: int = ALERT_DAYS) -> Dat
 
 
 def _identifier(column: str) -> Column:
-    trimmed = strip_outer_space(F.col(column))
-    return F.when(trimmed != "", trimmed)
+    value = F.col(column)
+    trimmed = strip_outer_space(value)
+    # Most identifiers have no space at all, which is seen faster than it is searched for at both ends.
+    return F.when(value.rlike(r"^[!-~]+\z"), value).when(trimmed != "", trimmed)
 
 
-def link_case_identities(prepared: DataFrame, path: str) -> DataFrame:
+def link_case_identities(rows: DataFrame, path: str) -> DataFrame:
     """Groups of rows that share a case id or a company number, directly or through other rows.
 
-    Case ids and company numbers of a dataset are the nodes of a graph, and each
-    row with both links its two. The graph holds distinct pairs only, so an id
-    with very many rows costs no more than any other. Rows with neither value
-    stand alone and are not shuffled.
+    Rows alike in both are summed up to one numbered entry, and a row with neither
+    is an entry of its own. Only entries that share a value with another one are
+    linked, so the search for groups handles few numbers instead of all identifiers.
+    Values are linked to the first entry that has them, so one with very many rows
+    costs no more than any other.
     """
-    rows = prepared.select("dataset_id", *FILE_ORDER, _identifier("safetyreportid").alias("report_id"),
-                           _identifier("companynumb").alias("company_number"))
-
-    def node(kind: int, column: str) -> Column:
-        return F.when(F.col(column).isNotNull(), F.struct(
-            F.col("dataset_id").alias("dataset_id"), F.lit(kind).alias("kind"), F.col(column).alias("value")))
-
-    rows = write_table(rows.select("*", F.coalesce(node(0, "report_id"), node(1, "company_number")).alias("node")),
-                       path + "/rows")
-    links = rows.where("report_id IS NOT NULL AND company_number IS NOT NULL").select(
-        F.col("node").alias("a"), node(1, "company_number").alias("b"))
-    components = connected_components(prepared.sparkSession, links, path + "/links")
-
-    # One row per node before the join, so no node is joined more than once.
-    first = F.min(F.struct(*FILE_ORDER)).alias("first")
-    per_node = rows.where("node IS NOT NULL").groupBy("node").agg(
-        first, F.collect_set("report_id").alias("report_ids"),
-        F.collect_set("company_number").alias("company_numbers"), F.count("*").alias("n_rows"))
-    groups = (
-        per_node.join(components, "node", "left")
-        .groupBy(F.coalesce("component", "node").alias("component"))
-        .agg(F.min("first").alias("first"), F.flatten(F.collect_list("report_ids")).alias("report_ids"),
-             F.flatten(F.collect_list("company_numbers")).alias("company_numbers"), F.sum("n_rows").alias("n_rows"))
-        .select("first.source_file", "first.row_pos", "component.dataset_id",
-                F.array_sort(F.array_distinct("report_ids")).alias("report_ids"),
-                F.array_sort(F.array_distinct("company_numbers")).alias("company_numbers"), "n_rows")
+    neither = F.col("report_id").isNull() & F.col("company_number").isNull()
+    summed = (
+        rows.select("dataset_id", *FILE_ORDER, _identifier("safetyreportid").alias("report_id"),
+                    _identifier("companynumb").alias("company_number"))
+        .groupBy("dataset_id", "report_id", "company_number",
+                 F.when(neither, F.col("source_file")).alias("lone_file"), F.when(neither, F.col("row_pos")).alias("lone_row"))
+        .agg(F.min(F.struct(*FILE_ORDER)).alias("first"), F.count("*").alias("n_rows"))
+        .select(F.monotonically_increasing_id().alias("entry"), "dataset_id", "report_id", "company_number", "first", "n_rows")
     )
-    none = F.array().cast("array<string>")
-    alone = rows.where("node IS NULL").select(
-        "source_file", "row_pos", "dataset_id", none.alias("report_ids"), none.alias("company_numbers"),
-        F.lit(1).cast("bigint").alias("n_rows"))
-    return groups.union(alone)
+    # Written, because the numbers must stay the same in all that follows.
+    entries = write_table(summed, path + "/entries")
+
+    def links(column: str) -> DataFrame:
+        having = entries.where(F.col(column).isNotNull()).select("dataset_id", column, "entry")
+        shared = having.groupBy(F.col("dataset_id").alias("of_dataset"), F.col(column).alias("value")).agg(
+            F.min("entry").alias("b"), F.max("entry").alias("last")).where("b < last")
+        same = F.col("dataset_id").eqNullSafe(F.col("of_dataset")) & (F.col(column) == F.col("value"))
+        return having.join(shared, same).select(F.col("entry").alias("a"), "b")
+
+    components = connected_components(rows.sparkSession, links("report_id").union(links("company_number")), path + "/links")
+    joined = entries.join(components.withColumnRenamed("node", "entry"), "entry", "left")
+    groups = joined.where("component IS NOT NULL").groupBy("component").agg(
+        F.min("first").alias("first"), F.first("dataset_id").alias("dataset_id"),
+        F.array_sort(F.collect_set("report_id")).alias("report_ids"),
+        F.array_sort(F.collect_set("company_number")).alias("company_numbers"), F.sum("n_rows").alias("n_rows"))
+    single = joined.where("component IS NULL").select(
+        "first", "dataset_id", F.array_compact(F.array("report_id")).alias("report_ids"),
+        F.array_compact(F.array("company_number")).alias("company_numbers"), "n_rows")
+    return groups.drop("component").union(single).select(
+        "first.source_file", "first.row_pos", "dataset_id", "report_ids", "company_numbers", "n_rows")

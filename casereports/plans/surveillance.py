@@ -30,8 +30,9 @@ def expedited_case_deadlines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_case_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of one case brought together by case id and company number."""
-    prepared = CaseReportStages(spark, tables_dir).prepared
-    return surveillance.link_case_identities(prepared, new_run_dir(spark, "link_case_identities"))
+    s = CaseReportStages(spark, tables_dir)
+    rows = ingest.ingest_case_reports(s.source_files, s.icsr_rows, ingest.sort_parts(s.icsr_rows))
+    return surveillance.link_case_identities(rows, new_run_dir(spark, "link_case_identities"))
 
 
 def case_narrative_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:

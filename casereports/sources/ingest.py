@@ -17,6 +17,7 @@ from casereports.functions.cells import normalize_header, null_if_missing_marker
 from casereports.schema import ANALYSED_COLUMNS, RAW_TEXT_COLUMNS
 
 ROW_KEY = ["source_file", "row_pos"]
+ROWS_PER_SORT = 500_000
 ROW_COLUMNS = ["dataset_id", "source_file", "row_pos", "loaded_at"] + RAW_TEXT_COLUMNS
 
 
@@ -97,13 +98,20 @@ def delivered_rows(source_files: DataFrame, icsr_rows: DataFrame) -> DataFrame:
     return clean_cells(icsr_rows.join(accepted_files(source_files), "source_file", "left_semi"))
 
 
-def ingest_case_reports(source_files: DataFrame, icsr_rows: DataFrame) -> DataFrame:
+def sort_parts(rows: DataFrame) -> int:
+    """How many tasks should sort ``rows`` so that none gets more than about ``ROWS_PER_SORT``, however many there are."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_SORT))
+
+
+def ingest_case_reports(source_files: DataFrame, icsr_rows: DataFrame, parts: int | None = None) -> DataFrame:
     """The delivered rows, one copy per (source_file, row_pos).
 
     The copy removal hashes on the row key, so no key can grow hot. Rows are sorted
-    by a number first, which compares faster than paths that begin alike.
+    by a number first, which compares faster than paths that begin alike. They are
+    dealt to ``parts`` tasks, by default to as many as Spark finds fit.
     """
-    dealt = delivered_rows(source_files, icsr_rows).repartition(*ROW_KEY).withColumn("_hash", F.xxhash64(*ROW_KEY))
+    dealt = delivered_rows(source_files, icsr_rows).repartition(*([parts] if parts else []), *ROW_KEY)
+    dealt = dealt.withColumn("_hash", F.xxhash64(*ROW_KEY))
     return _one_of_each(dealt, ["_hash", *ROW_KEY]).drop("_hash")
 
 

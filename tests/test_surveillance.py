@@ -8,6 +8,7 @@ import pytest
 from casereports.operators.narratives import case_narrative_numbers
 from casereports.operators.surveillance import (cumulative_reaction_tabulation, disproportionality_signals,
                                                 expedited_case_deadlines, link_case_identities)
+from casereports.sources import ingest
 
 JULY = dt.datetime(2025, 7, 1, 23, 30)
 ROW = ("dataset_id string, source_file string, row_pos bigint, loaded_at timestamp, safetyreportid string, "
@@ -81,6 +82,19 @@ def test_identities_match_a_plain_search(spark, tmp_path):
     assert len(got) == len(want)
 
 
+def test_only_rows_that_share_a_value_are_linked(spark, tmp_path):
+    cells = [("a", f"r{i}", f"k{i}", True, None, None, None) for i in range(50)] + [("a", "r0", "k1", True, None, None, None)]
+    groups = link_case_identities(rows(spark, *cells), str(tmp_path / "run"))
+    assert groups.count() == 49 and groups.agg({"n_rows": "sum"}).first()[0] == 51
+    assert spark.read.parquet(str(tmp_path / "run/links/0")).count() == 2
+
+
+def test_more_rows_are_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_SORT", 10)
+    few, many = spark.range(10), spark.range(1001)
+    assert (ingest.sort_parts(few), ingest.sort_parts(many)) == (spark.sparkContext.defaultParallelism, 101)
+
+
 def test_narrative_numbers(spark):
     facts = spark.createDataFrame([("a", "m", 1, "18-64", 12, None), ("a", "m", 2, None, None, "January 05, 2025")],
                                   "dataset_id string, metric string, ord int, label string, n bigint, text string")
