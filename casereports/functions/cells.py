@@ -34,11 +34,13 @@ def parse_report_date(c: Column) -> Column:
 
     Any other shape, and any impossible date such as ``20230230``, is null.
     The shape check comes first because a bare conversion reads ``202501``
-    as the year 202501.
+    as the year 202501. Plain dates are cast, which is faster than reading them
+    by a pattern.
     """
+    dashed = F.concat_ws("-", c.substr(1, 4), c.substr(5, 2), c.substr(7, 2))
     return (
-        F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
-        .when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+        F.when(c.rlike(r"^[0-9]{8}\z"), dashed.try_cast("date"))
+        .when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), c.try_cast("date"))
         .when(
             c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
             F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss"))),

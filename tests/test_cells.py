@@ -45,6 +45,12 @@ def test_version(spark):
     assert one_col(spark, values, cells.report_version) == [1, 2, None, None, None, None]
 
 
+def test_plain_dates_are_read_without_a_pattern(spark):
+    dates = spark.range(1).selectExpr("cast(id AS string) AS c").select(cells.parse_report_date(F.col("c")))
+    assert dates._jdf.queryExecution().optimizedPlan().toString().count("gettimestamp") == 1
+    assert one_col(spark, ["20250115\n", "2025-01-15\n", "2025-01-15 "], cells.parse_report_date) == [None] * 3
+
+
 def test_long_date_text(spark):
     df = spark.createDataFrame([(dt.date(2025, 1, 5),)], "d date")
     assert df.select(cells.render_long_date(F.col("d"))).first()[0] == "January 05, 2025"
